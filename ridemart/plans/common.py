@@ -59,6 +59,7 @@ def count_pairs(
     weather_day_expr: Column | None = None,
     count_col: str = "count",
     pre_aggregate: bool = True,
+    weights: Column | None = None,
 ) -> DataFrame:
     """Count (ride, weather row) pairs of the same day, NULL day matching NULL day.
 
@@ -66,19 +67,24 @@ def count_pairs(
     ``{name: expression}``.  Rides are pre-aggregated per day and ride
     dimension before the join, so the join and the final aggregate see one
     row per day and dimension instead of one per ride.  Pass
-    ``pre_aggregate=False`` when a ride dimension is nearly unique per ride.
+    ``pre_aggregate=False`` when a ride dimension is nearly unique per ride,
+    and ``weights`` when each input row already stands for several rides.
     """
     ride_dims = ride_dims or {}
     weather_dims = weather_dims or {}
     rday = ride_day() if ride_day_expr is None else ride_day_expr
     wday = weather_day() if weather_day_expr is None else weather_day_expr
-    keyed = rides.select(rday.alias("_ride_day"), *[c.alias(n) for n, c in ride_dims.items()])
+    weight = F.lit(1).cast("long") if weights is None else weights.cast("long")
+    keyed = rides.select(
+        rday.alias("_ride_day"), *[c.alias(n) for n, c in ride_dims.items()], weight.alias("_w")
+    )
     if pre_aggregate:
-        daily = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_rides"))
+        keys = [c for c in keyed.columns if c != "_w"]
+        daily = keyed.groupBy(*keys).agg(F.sum("_w").alias("_rides"))
     else:
         # High-cardinality ride dimensions gain nothing from a per-day
         # aggregate; each ride counts once and only the final aggregate shuffles.
-        daily = keyed.withColumn("_rides", F.lit(1))
+        daily = keyed.withColumnRenamed("_w", "_rides")
     wx = weather.select(
         wday.alias("_weather_day"), *[c.alias(n) for n, c in weather_dims.items()]
     )
