@@ -12,15 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridemart.operators.join import bounded_broadcast
-
-
 def top_k_with_ties(
     df: DataFrame,
     value_col: str,
     k: int,
     group_cols: tuple[str, ...] = (),
     rank_col: str = "rank",
+    max_groups: int | None = None,
 ) -> DataFrame:
     """Rows of ``df`` whose rank by descending ``value_col`` within the group is at most ``k``.
 
@@ -39,6 +37,8 @@ def top_k_with_ties(
         # is an equi-join against a one-row side.
         ranked = ranked.withColumn("_all", F.lit(0))
         groups = ["_all"]
+        max_groups = 1
+    small = F.broadcast if max_groups is not None else (lambda d: d)
     order = Window.partitionBy(*groups).orderBy(F.col(value_col).desc())
     # The k largest values of each group.  row_number() <= k becomes a group
     # limit that Catalyst applies in every task before the shuffle.
@@ -51,7 +51,7 @@ def top_k_with_ties(
     thresholds = thresholds.select(*[F.col(g).alias(f"_t_{g}") for g in groups], "_cut")
     cond = [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in groups]
     kept = (
-        ranked.join(bounded_broadcast(thresholds), cond, "inner")
+        ranked.join(small(thresholds), cond, "inner")
         .where(F.col(value_col) >= F.col("_cut"))
         .select(*ranked.columns)
     )
@@ -66,5 +66,5 @@ def top_k_with_ties(
     keys = groups + [value_col]
     value_ranks = value_ranks.select(*[F.col(c).alias(f"_v_{c}") for c in keys], rank_col)
     cond = [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in keys]
-    out = kept.join(bounded_broadcast(value_ranks), cond, "inner")
+    out = kept.join(small(value_ranks), cond, "inner")
     return out.select(*source_cols, rank_col)

@@ -15,7 +15,7 @@ from ridemart.functions import normalize_code, trim_space
 from ridemart.functions.text import ascii_upper
 from ridemart.operators.join import bounded_broadcast
 from ridemart.plans import _sql as q
-from ridemart.plans.common import bases_table, ride_day, rides_table
+from ridemart.plans.common import bases_table, count_raw, ride_day, rides_table
 
 
 def registry(bases: DataFrame) -> DataFrame:
@@ -52,9 +52,10 @@ def rides_by_base_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``UNKNOWN`` marks a registered base without a status and ``UNREGISTERED``
     a missing code or one absent from the registry.
     """
-    per_code = rides_table(spark, tables_dir).groupBy(
+    texts = count_raw(rides_table(spark, tables_dir), ["pickup_date", "base"])
+    per_code = texts.groupBy(
         ride_day().alias("ride_day"), normalize_code(F.col("base")).alias("_base")
-    ).agg(F.count(F.lit(1)).alias("_rides"))
+    ).agg(F.sum("_raw_n").alias("_rides"))
     reg = bounded_broadcast(registry(bases_table(spark, tables_dir)))
     joined = per_code.join(reg, per_code["_base"] == reg["_code"], "left")
     status = (

@@ -60,6 +60,7 @@ def count_pairs(
     count_col: str = "count",
     pre_aggregate: bool = True,
     weights: Column | None = None,
+    raw_columns: list | None = None,
 ) -> DataFrame:
     """Count (ride, weather row) pairs of the same day, NULL day matching NULL day.
 
@@ -69,7 +70,17 @@ def count_pairs(
     row per day and dimension instead of one per ride.  Pass
     ``pre_aggregate=False`` when a ride dimension is nearly unique per ride,
     and ``weights`` when each input row already stands for several rides.
+
+    With ``raw_columns`` (names, or cheap expressions with an alias), rides
+    are first counted per distinct combination of them, and the day and ride
+    dimensions (which must only read those columns) are computed once per
+    combination instead of once per ride: the cost of parsing the day then
+    follows the number of distinct texts, not the number of rides.
     """
+    if raw_columns:
+        rides = count_raw(rides, raw_columns)
+        weights = F.col("_raw_n")
+        pre_aggregate = False
     ride_dims = ride_dims or {}
     weather_dims = weather_dims or {}
     rday = ride_day() if ride_day_expr is None else ride_day_expr
@@ -94,7 +105,22 @@ def count_pairs(
     )
 
 
-def daily_ride_totals(rides: DataFrame, ride_day_expr: Column | None = None) -> DataFrame:
-    """Rows per ride day (``ride_day``, ``rides``), the NULL day as one group."""
-    rday = ride_day() if ride_day_expr is None else ride_day_expr
-    return rides.groupBy(rday.alias("ride_day")).agg(F.count(F.lit(1)).alias("rides"))
+def count_raw(rides: DataFrame, raw_columns: list) -> DataFrame:
+    """Rows per distinct combination of stored columns, as ``_raw_n``.
+
+    The partial aggregate in each task collapses repeated texts before the
+    shuffle, so a hot value (one base, one airport address) costs one row per
+    task rather than one per ride.
+    """
+    return rides.groupBy(*raw_columns).agg(F.count(F.lit(1)).alias("_raw_n"))
+
+
+def daily_ride_totals(rides: DataFrame, day_col: str = "pickup_date") -> DataFrame:
+    """Rows per ride day (``ride_day``, ``rides``), the NULL day as one group.
+
+    The day text is parsed once per distinct text after a first count.
+    """
+    texts = count_raw(rides, [day_col])
+    return texts.groupBy(parse_us_date(F.col(day_col)).alias("ride_day")).agg(
+        F.sum("_raw_n").cast("long").alias("rides")
+    )

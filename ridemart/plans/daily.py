@@ -9,7 +9,14 @@ from ridemart.functions import is_wet, lenient_int_cast, pickup_hour, weekday_na
 from ridemart.operators.enrich import enrich_weather
 from ridemart.operators.join import pair_by_day
 from ridemart.plans import _sql as q
-from ridemart.plans.common import daily_ride_totals, ride_day, rides_table, weather_day, weather_table
+from ridemart.plans.common import (
+    count_raw,
+    daily_ride_totals,
+    ride_day,
+    rides_table,
+    weather_day,
+    weather_table,
+)
 
 
 def daily_ride_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,31 +26,34 @@ def daily_ride_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rides_by_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rides per weekday name of the pickup day (NULL for malformed days)."""
-    rides = rides_table(spark, tables_dir)
-    return rides.groupBy(weekday_name(ride_day()).alias("dayofweek")).agg(
-        F.count(F.lit(1)).alias("rides")
+    texts = count_raw(rides_table(spark, tables_dir), ["pickup_date"])
+    return texts.groupBy(weekday_name(ride_day()).alias("dayofweek")).agg(
+        F.sum("_raw_n").cast("long").alias("rides")
     )
 
 
 def rides_by_weekday_and_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The weekly demand profile: rides per weekday and pickup hour."""
-    rides = rides_table(spark, tables_dir)
-    return rides.groupBy(
-        weekday_name(ride_day()).alias("dayofweek"),
-        pickup_hour(F.col("pickup_time")).alias("hour"),
-    ).agg(F.count(F.lit(1)).alias("rides"))
+    texts = count_raw(
+        rides_table(spark, tables_dir),
+        ["pickup_date", pickup_hour(F.col("pickup_time")).alias("hour")],
+    )
+    return texts.groupBy(weekday_name(ride_day()).alias("dayofweek"), "hour").agg(
+        F.sum("_raw_n").cast("long").alias("rides")
+    )
 
 
 def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many days after the pickup day each record arrived, as a distribution."""
-    rides = rides_table(spark, tables_dir).select(
-        ride_day().alias("_day"), F.to_date("received_at").alias("_arrived")
-    )
+    texts = count_raw(
+        rides_table(spark, tables_dir),
+        ["pickup_date", F.to_date("received_at").alias("_arrived")],
+    ).withColumn("_day", ride_day())
     lateness = F.datediff(F.col("_arrived"), F.col("_day")).cast("int")
     return (
-        rides.where(F.col("_day").isNotNull())
+        texts.where(F.col("_day").isNotNull())
         .groupBy(lateness.alias("lateness_days"))
-        .agg(F.count(F.lit(1)).alias("rides"))
+        .agg(F.sum("_raw_n").cast("long").alias("rides"))
     )
 
 
@@ -147,7 +157,10 @@ def daily_demand_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
             F.col("rides").cast("double").alias("label"),
         )
     )
+    # One row per weather day: keep it in memory so the solver's passes do
+    # not each recount the rides.
     features = VectorAssembler(inputCols=["temp_avg", "hum_avg", "wet"], outputCol="features")
+    instances = features.transform(days).select("features", "label").persist()
     model = LinearRegression(
         featuresCol="features",
         labelCol="label",
@@ -156,13 +169,14 @@ def daily_demand_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
         fitIntercept=True,
         standardization=False,
         solver="normal",
-    ).fit(features.transform(days))
+    ).fit(instances)
     summary = model.summary
     coefficients = [float(model.intercept)] + [float(c) for c in model.coefficients]
     rows = [
         (term, coef, float(summary.r2), int(summary.numInstances))
         for term, coef in zip(REGRESSION_TERMS, coefficients)
     ]
+    instances.unpersist()
     return spark.createDataFrame(
         rows, "term string, coefficient double, r_squared double, n_obs bigint"
     )

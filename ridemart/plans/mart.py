@@ -90,17 +90,21 @@ def rides_by_humidity_mart(
         rides_table(spark, tables_dir),
         weather_table(spark, tables_dir),
         weather_dims={"humidity_range": weather_band()},
+        raw_columns=["pickup_date"],
     )
     return export_mart(mart, root, run_date)
 
 
-def _split(spark, tables_dir, ride_dims=None, weather_dims=None, columns=None, pre_aggregate=True):
+def _split(
+    spark, tables_dir, ride_dims=None, weather_dims=None, columns=None, pre_aggregate=True, raw=None
+):
     out = count_pairs(
         rides_table(spark, tables_dir),
         weather_table(spark, tables_dir),
         ride_dims=ride_dims,
         weather_dims=weather_dims,
         pre_aggregate=pre_aggregate,
+        raw_columns=None if raw is None else ["pickup_date", *raw],
     )
     return out.select(*columns) if columns else out
 
@@ -111,6 +115,7 @@ def rides_by_band_and_weekday(spark: SparkSession, tables_dir: str) -> DataFrame
         spark,
         tables_dir,
         ride_dims={"dayofweek": weekday_name(ride_day())},
+        raw=[],
         weather_dims={"humidity_range": weather_band()},
         columns=["humidity_range", "dayofweek", "count"],
     )
@@ -122,6 +127,7 @@ def rides_by_base_and_band(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables_dir,
         ride_dims={"base_code": normalize_code(F.col("base"))},
+        raw=["base"],
         weather_dims={"humidity_range": weather_band()},
         columns=["base_code", "humidity_range", "count"],
     )
@@ -132,7 +138,8 @@ def rides_by_hour_and_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _split(
         spark,
         tables_dir,
-        ride_dims={"hour": pickup_hour(F.col("pickup_time"))},
+        ride_dims={"hour": F.col("hour")},
+        raw=[pickup_hour(F.col("pickup_time")).alias("hour")],
         weather_dims={"humidity_range": weather_band()},
         columns=["humidity_range", "hour", "count"],
     )
@@ -143,7 +150,8 @@ def rides_by_district_and_band(spark: SparkSession, tables_dir: str) -> DataFram
     return _split(
         spark,
         tables_dir,
-        ride_dims={"district": pickup_district(F.col("pickup_address"))},
+        ride_dims={"district": F.col("district")},
+        raw=[pickup_district(F.col("pickup_address")).alias("district")],
         weather_dims={"humidity_range": weather_band()},
         columns=["district", "humidity_range", "count"],
     )
@@ -155,6 +163,7 @@ def rides_by_month_and_band(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables_dir,
         ride_dims={"ride_month": month_start(ride_day())},
+        raw=[],
         weather_dims={"humidity_range": weather_band()},
         columns=["ride_month", "humidity_range", "count"],
     )
@@ -166,6 +175,7 @@ def rides_by_temperature_band(spark: SparkSession, tables_dir: str) -> DataFrame
         spark,
         tables_dir,
         weather_dims={"temp_range": ten_band(lenient_int_cast(F.col("temp_avg")))},
+        raw=[],
         columns=["temp_range", "count"],
     )
 
@@ -176,6 +186,7 @@ def rides_by_precipitation(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         tables_dir,
         weather_dims={"precip_class": precip_class(F.col("precip_sum"))},
+        raw=[],
         columns=["precip_class", "count"],
     )
 
@@ -199,10 +210,11 @@ def mart_snapshot_diff(
     conditional count per run date, then paired with weather once.
     """
     rides = rides_table(spark, tables_dir)
-    daily = rides.groupBy(ride_day().alias("_ride_day")).agg(
+    texts = rides.groupBy("pickup_date").agg(
         F.count_if(_before(rides, "received_at", run_date_a)).alias("_a"),
         F.count_if(_before(rides, "received_at", run_date_b)).alias("_b"),
     )
+    daily = texts.select(ride_day().alias("_ride_day"), "_a", "_b")
     wx = weather_table(spark, tables_dir).select(
         weather_day().alias("_weather_day"), weather_band().alias("humidity_range")
     )
@@ -223,7 +235,10 @@ def sampled_humidity_mart(
         raise ValueError("fraction must lie in (0, 1]")
     sample = rides_table(spark, tables_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
     counts = count_pairs(
-        sample, weather_table(spark, tables_dir), weather_dims={"humidity_range": weather_band()}
+        sample,
+        weather_table(spark, tables_dir),
+        weather_dims={"humidity_range": weather_band()},
+        raw_columns=["pickup_date"],
     )
     return counts.select(
         "humidity_range", F.round(F.col("count") / F.lit(fraction)).cast("long").alias("est_count")
@@ -268,7 +283,9 @@ def top_addresses_per_band(spark: SparkSession, tables_dir: str, k: int = 3) ->
         weather_dims={"humidity_range": weather_band()},
         pre_aggregate=False,
     ).where(F.col("address").isNotNull())
-    ranked = top_k_with_ties(counts, "count", k, group_cols=("humidity_range",))
+    # Bands of pairs are bands of weather rows: count them on the small side.
+    bands = weather_table(spark, tables_dir).select(weather_band()).distinct().count()
+    ranked = top_k_with_ties(counts, "count", k, group_cols=("humidity_range",), max_groups=bands)
     return ranked.select("humidity_range", "address", "count", "rank")
 
 
