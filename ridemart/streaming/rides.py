@@ -193,17 +193,29 @@ def _dedup_schema(schema: StructType) -> StructType:
     return StructType([f for f in schema.fields if f.name in (*RIDE_FEED_COLUMNS, ARRIVAL_COLUMN)])
 
 
-def _first_within(memory_ms: int, columns: list[str]):
-    """State function: emit a record unless its last emitted copy is at most ``memory_ms`` older."""
+def _first_within(memory_ms: int):
+    """State function: emit a record unless its last emitted copy is at most ``memory_ms`` older.
+
+    Most records arrive once, so the single-row case returns its input
+    unchanged; only groups with copies are sorted and walked.
+    """
 
     def emit(key, batches, state):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if len(rows) > 1:
-            rows = rows.sort_values("_event_ms", kind="stable")
+        parts = list(batches)
+        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
         last = state.get[0] if state.exists else None
+        if len(rows) == 1:
+            ms = int(rows["_event_ms"].iat[0])
+            if last is not None and ms - last <= memory_ms:
+                return
+            state.update((ms,))
+            state.setTimeoutTimestamp(ms + memory_ms)
+            yield rows
+            return
+        rows = rows.sort_values("_event_ms", kind="stable")
         keep = []
         for i, ms in enumerate(rows["_event_ms"].tolist()):
             if last is None or ms - last > memory_ms:
@@ -212,7 +224,7 @@ def _first_within(memory_ms: int, columns: list[str]):
         state.update((last,))
         state.setTimeoutTimestamp(last + memory_ms)
         if keep:
-            yield rows.iloc[keep][columns]
+            yield rows.iloc[keep]
 
     return emit
 
@@ -235,8 +247,7 @@ def dedup_rides_stream(
     released by an event-time timeout once the watermark passes the memory.
     """
     rides = ride_stream(spark, source, schema)
-    out_schema = _dedup_schema(rides.schema)
-    columns = [f.name for f in out_schema.fields]
+    columns = [f.name for f in _dedup_schema(rides.schema).fields]
     keyed = rides.select(
         *columns,
         event_time().alias("_event_time"),
@@ -246,12 +257,13 @@ def dedup_rides_stream(
         keyed.withWatermark("_event_time", watermark)
         .groupBy(*RIDE_FEED_COLUMNS)
         .applyInPandasWithState(
-            _first_within(memory_ms, columns),
-            outputStructType=out_schema,
+            _first_within(memory_ms),
+            outputStructType=keyed.schema,
             stateStructType="last_ms long",
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
+        .select(*columns)
     )
     writer = emitted.writeStream.format("parquet").option("path", target).outputMode("append")
     return _start(writer, checkpoint, trigger)
