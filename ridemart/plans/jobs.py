@@ -120,6 +120,21 @@ def daily_refresh(
 # Reports over the feed tables that exercise the same stages.
 
 
+def scan_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rides table as stored, read with its own schema."""
+    return rides_table(spark, tables_dir)
+
+
+def enriched_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rides table with the day parsed in place and ``dayofweek`` appended (not stored)."""
+    return transform_for(RIDES_DATASET)(rides_table(spark, tables_dir))
+
+
+def enriched_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather with the day parsed, ``dayofweek`` and ``humidity_range`` (not stored)."""
+    return transform_for(WEATHER_DATASET)(weather_table(spark, tables_dir))
+
+
 def transform_rides(
     spark: SparkSession, tables_dir: str, run_date: str | None = None, lake_root: str | None = None
 ) -> DataFrame:
