@@ -50,10 +50,14 @@ def late_arrivals_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         ["pickup_date", F.to_date("received_at").alias("_arrived")],
     ).withColumn("_day", ride_day())
     lateness = F.datediff(F.col("_arrived"), F.col("_day")).cast("int")
+    # Undated rides form the NULL lateness group, dropped after aggregating:
+    # a filter on the day itself would be pushed below the first aggregate
+    # and parse every ride's text again.
     return (
-        texts.where(F.col("_day").isNotNull())
-        .groupBy(lateness.alias("lateness_days"))
-        .agg(F.sum("_raw_n").cast("long").alias("rides"))
+        texts.groupBy(lateness.alias("lateness_days"))
+        .agg(F.sum("_raw_n").cast("long").alias("rides"), F.count("_day").alias("_dated"))
+        .where(F.col("_dated") > 0)
+        .drop("_dated")
     )
 
 
@@ -63,7 +67,10 @@ def weather_days_with_rides(rides: DataFrame, weather: DataFrame) -> DataFrame:
     Rides are counted per day first; the weather rows keep their multiplicity,
     so a day reported twice appears twice with the same ride count.
     """
-    totals = daily_ride_totals(rides).where(F.col("ride_day").isNotNull())
+    # Weather days are never NULL here, so the NULL ride day finds no
+    # partner.  The null-safe match keeps Catalyst from inferring a NULL
+    # filter on the ride day, which it would push below the per-text count.
+    totals = daily_ride_totals(rides)
     wx = (
         enrich_weather(weather)
         .where(F.col("date").isNotNull())
@@ -76,7 +83,7 @@ def weather_days_with_rides(rides: DataFrame, weather: DataFrame) -> DataFrame:
             "precip_sum",
         )
     )
-    joined = wx.join(totals, wx["weather_day"] == totals["ride_day"], "left")
+    joined = wx.join(totals, wx["weather_day"].eqNullSafe(totals["ride_day"]), "left")
     return joined.select(
         *wx.columns, F.coalesce(F.col("rides"), F.lit(0)).cast("long").alias("rides")
     )
@@ -185,8 +192,16 @@ def daily_demand_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_ride_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride days no weather row covers (NULL matching NULL), with the rides the mart loses."""
     totals = daily_ride_totals(rides_table(spark, tables_dir))
-    days = weather_table(spark, tables_dir).select(weather_day().alias("_weather_day"))
-    return pair_by_day(totals, days, "ride_day", "_weather_day", how="left_anti")
+    days = (
+        weather_table(spark, tables_dir)
+        .select(weather_day().alias("_weather_day"))
+        .distinct()
+        .withColumn("_covered", F.lit(True))
+    )
+    # An outer join and a test on the marker, rather than an anti join: Catalyst
+    # would push an anti join below the per-day count, back onto every ride.
+    marked = pair_by_day(totals, days, "ride_day", "_weather_day", how="left")
+    return marked.where(F.col("_covered").isNull()).select("ride_day", "rides")
 
 
 def weather_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,19 +210,19 @@ def weather_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     The calendar is generated from the one-row span of ride days; it has one
     row per day of the span, whatever the number of rides.
     """
-    ride_days = (
-        daily_ride_totals(rides_table(spark, tables_dir))
-        .where(F.col("ride_day").isNotNull())
-        .select("ride_day")
-    )
+    # min and max skip the NULL day; the joins below are null-safe against
+    # calendar days, which are never NULL (see weather_days_with_rides).
+    # Reading the per-day ride count keeps the count per distinct text, so
+    # each day text is parsed once rather than once per ride.
+    ride_days = daily_ride_totals(rides_table(spark, tables_dir)).where(F.col("rides") > 0)
     span = ride_days.agg(F.min("ride_day").alias("_lo"), F.max("ride_day").alias("_hi"))
     calendar = span.where(F.col("_lo").isNotNull()).select(
         F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("day")
     )
     covered = weather_table(spark, tables_dir).select(weather_day().alias("_weather_day"))
-    gaps = calendar.join(covered, calendar["day"] == covered["_weather_day"], "left_anti")
-    marked = gaps.join(ride_days, gaps["day"] == ride_days["ride_day"], "left")
-    return marked.select("day", F.col("ride_day").isNotNull().alias("has_rides"))
+    gaps = calendar.join(covered, calendar["day"].eqNullSafe(covered["_weather_day"]), "left_anti")
+    marked = gaps.join(ride_days, gaps["day"].eqNullSafe(ride_days["ride_day"]), "left")
+    return marked.select("day", F.coalesce(F.col("rides") > 0, F.lit(False)).alias("has_rides"))
 
 
 _DAYS_SQL = (

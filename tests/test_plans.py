@@ -36,3 +36,34 @@ def test_batch_reports_run_no_python(spark, sf001):
     ):
         text = _plan(query(spark, sf001))
         assert "Python" not in text and "ArrowEval" not in text, query.__name__
+
+
+DAY_COUNT_QUERIES = [
+    mart.rides_by_band_and_weekday,
+    mart.rides_by_base_and_band,
+    mart.rides_by_hour_and_band,
+    mart.rides_by_district_and_band,
+    mart.rides_by_month_and_band,
+    mart.rides_by_temperature_band,
+    mart.rides_by_precipitation,
+    mart.mart_snapshot_diff,
+    daily.daily_ride_counts,
+    daily.rides_by_weekday,
+    daily.rides_by_weekday_and_hour,
+    daily.late_arrivals_report,
+    daily.daily_rides_with_weather,
+    daily.unmatched_ride_days,
+    daily.weather_coverage_gaps,
+    bases.rides_by_base_status,
+]
+
+
+def test_day_text_is_parsed_after_the_first_count(spark, sf001):
+    """The ride day is parsed per distinct text: no parse sits between the scan and the count."""
+    for query in DAY_COUNT_QUERIES:
+        lines = _plan(query(spark, sf001)).splitlines()
+        scans = [i for i, line in enumerate(lines) if "FileScan parquet [pickup_date" in line]
+        assert scans, query.__name__
+        for i in scans:
+            assert "DataFilters: []" in lines[i], query.__name__
+            assert "gettimestamp" not in lines[i - 1], query.__name__
