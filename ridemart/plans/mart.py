@@ -290,21 +290,26 @@ def top_addresses_per_band(spark: SparkSession, tables_dir: str, k: int = 3) ->
 
 
 def approx_distinct_addresses_by_band(
-    spark: SparkSession, tables_dir: str, rsd: float = 0.01
+    spark: SparkSession, tables_dir: str, lg_config_k: int = 14
 ) -> DataFrame:
-    """Estimated distinct pickup addresses per band (HyperLogLog++, ``rsd`` relative error).
+    """Estimated distinct pickup addresses per band, from mergeable HyperLogLog sketches.
 
-    Each task keeps one sketch per band, so only sketches cross the shuffle.
+    Rides are folded into one sketch per distinct day text (each task merges
+    its rows before the shuffle), the texts are parsed and paired with the
+    broadcast weather rows, and the sketches of a band are unioned.  With
+    ``lg_config_k = 14`` the relative standard error is under 1%.  A day
+    reported twice unions the same sketch twice, which changes nothing.
     """
-    rides = rides_table(spark, tables_dir).select(
-        ride_day().alias("_ride_day"), F.col("pickup_address")
+    per_text = rides_table(spark, tables_dir).groupBy("pickup_date").agg(
+        F.hll_sketch_agg("pickup_address", lg_config_k).alias("_sketch")
     )
+    days = per_text.select(ride_day().alias("_ride_day"), "_sketch")
     wx = weather_table(spark, tables_dir).select(
         weather_day().alias("_weather_day"), weather_band().alias("humidity_range")
     )
-    pairs = pair_by_day(rides, wx, "_ride_day", "_weather_day")
+    pairs = pair_by_day(days, wx, "_ride_day", "_weather_day")
     return pairs.groupBy("humidity_range").agg(
-        F.approx_count_distinct("pickup_address", rsd).cast("long").alias("distinct_addresses")
+        F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).cast("long").alias("distinct_addresses")
     )
 
 
@@ -369,3 +374,10 @@ TOP_ADDRESSES_PER_BAND_SQL = (
     "k AS (SELECT *, CAST(rank() OVER (PARTITION BY humidity_range ORDER BY \"count\" DESC) AS INTEGER) AS rank FROM c) "
     "SELECT humidity_range, address, \"count\", rank FROM k WHERE rank <= 3"
 )
+
+APPROX_DISTINCT_EXACT_SQL = (
+    f"WITH r AS (SELECT {q.us_date('pickup_date')} AS _d, pickup_address FROM trip_pickups), "
+    f"w AS (SELECT {q.compact_date('date')} AS _wd, {q.humidity('hum_avg')} AS humidity_range FROM weather_obs) "
+    "SELECT humidity_range, count(DISTINCT pickup_address) AS distinct_addresses "
+    "FROM r JOIN w ON r._d IS NOT DISTINCT FROM w._wd GROUP BY 1"
+)

@@ -39,3 +39,36 @@ def test_mart_matches_sql_and_is_one_csv(spark, sf001, scratch):
 @pytest.mark.parametrize("query,sql", SPLITS, ids=[f.__name__ for f, _ in SPLITS])
 def test_split_matches_sql(spark, sf001, query, sql):
     assert_same_rows(query(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distinct_address_estimates_are_close(spark, scale):
+    import os
+
+    from tests.oracle import duckdb_rows
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    exact = dict(duckdb_rows(mart.APPROX_DISTINCT_EXACT_SQL, folder))
+    got = {r[0]: r[1] for r in mart.approx_distinct_addresses_by_band(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for band, n in exact.items():
+        if n == 0:
+            assert got[band] == 0
+        else:
+            assert abs(got[band] - n) <= 0.05 * n, (band, got[band], n)
+
+
+def test_sampled_mart_scales_to_the_full_mart(spark):
+    import os
+
+    from tests.oracle import duckdb_rows
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    exact = dict(duckdb_rows(mart.RIDES_BY_HUMIDITY_SQL, folder))
+    got = {r[0]: r[1] for r in mart.sampled_humidity_mart(spark, folder).collect()}
+    assert set(got) <= set(exact)
+    for band, n in exact.items():
+        if n >= 10_000:
+            # About 100 sampled pairs or more: within 35% is over three standard errors.
+            assert abs(got[band] - n) <= 0.35 * n, (band, got[band], n)
+    assert abs(sum(got.values()) - sum(exact.values())) <= 0.05 * sum(exact.values())
