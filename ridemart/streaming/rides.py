@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from ridemart.functions import parse_us_date
 from ridemart.operators.headers import normalize_headers
-from ridemart.plans.common import count_pairs, weather_band
+from ridemart.operators.join import bounded_broadcast
+from ridemart.plans.common import weather_band, weather_day
 from ridemart.sources.tables import RIDE_FEED_COLUMNS
 
 ARRIVAL_COLUMN = "received_at"
@@ -173,16 +174,15 @@ def humidity_mart_stream(
     per_day = rides.groupBy(parse_us_date(F.col("pickup_date")).alias("_ride_day")).agg(
         F.count(F.lit(1)).alias("_n")
     )
+    # The weather side is fixed: prove its size once, not in every batch.
+    wx = bounded_broadcast(
+        weather.select(weather_day().alias("_weather_day"), weather_band().alias("humidity_range"))
+    )
     store = _versioned_sink(target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        mart = count_pairs(
-            batch,
-            weather,
-            weather_dims={"humidity_range": weather_band()},
-            ride_day_expr=F.col("_ride_day"),
-            weights=F.col("_n"),
-        )
+        pairs = batch.join(wx, batch["_ride_day"].eqNullSafe(wx["_weather_day"]), "inner")
+        mart = pairs.groupBy("humidity_range").agg(F.sum("_n").cast("long").alias("count"))
         store(mart, batch_id)
 
     writer = per_day.writeStream.outputMode("complete").foreachBatch(write)

@@ -180,3 +180,44 @@ def test_daily_refresh_is_repeatable(spark, landing, scratch):
     assert len(glob.glob(os.path.join(lake, "datamart", "uberridesbyhumidity", "20180807", "*.csv"))) == 1
     with pytest.raises(ValueError):
         jobs.daily_refresh(spark, f"{landing}/rides", f"{landing}/weather", lake, "2018-08-07")
+
+
+def _snapshot_rows(spark, lake, layer, dataset, day):
+    from tests.oracle import normalized
+
+    return normalized(tuple(r) for r in spark.read.parquet(os.path.join(lake, layer, dataset, day)).collect())
+
+
+def test_daily_refresh_after_a_stop_matches_a_clean_run(spark, landing, scratch):
+    clean = os.path.join(scratch, "clean")
+    jobs.daily_refresh(spark, f"{landing}/rides", f"{landing}/weather", clean, "20180807")
+    stopped = os.path.join(scratch, "stopped")
+    # A first attempt that stopped after landing the rides, leaving a stale
+    # transform snapshot from other input behind.
+    jobs.ingest_rides_feed(spark, f"{landing}/rides", stopped, "20180807")
+    stale = spark.createDataFrame([("1/1/1999", "x")], "DATE string, TIME string")
+    jobs.transform_table(stale, stopped, "uberdata", "20180807")
+    jobs.daily_refresh(spark, f"{landing}/rides", f"{landing}/weather", stopped, "20180807")
+    for layer, dataset in [
+        ("ingest", "uberdata"),
+        ("ingest", "weatherdata"),
+        ("transform", "uberdata"),
+        ("transform", "weatherdata"),
+    ]:
+        assert _snapshot_rows(spark, stopped, layer, dataset, "20180807") == _snapshot_rows(
+            spark, clean, layer, dataset, "20180807"
+        )
+    mart_csv = glob.glob(os.path.join(stopped, "datamart", "uberridesbyhumidity", "20180807", "*.csv"))
+    assert len(mart_csv) == 1
+
+
+def test_snapshot_rerun_with_no_rows_empties_only_that_date(spark, scratch):
+    from ridemart.sources.snapshots import read_snapshot, write_snapshot
+
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int")
+    write_snapshot(rows, scratch, "ingest", "uberdata", "20180101")
+    write_snapshot(rows, scratch, "ingest", "uberdata", "20180102")
+    write_snapshot(rows.where("false"), scratch, "ingest", "uberdata", "20180101")
+    emptied = read_snapshot(spark, scratch, "ingest", "uberdata", "20180101")
+    assert emptied.count() == 0 and emptied.columns == ["k", "v"]
+    assert read_snapshot(spark, scratch, "ingest", "uberdata", "20180102").count() == 2
