@@ -238,6 +238,7 @@ def dedup_rides_stream(
     watermark: str = "1 day",
     schema=None,
     trigger: dict | None = None,
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Drop re-delivered records, remembering each record for ``memory_days`` after it was emitted.
 
@@ -245,8 +246,10 @@ def dedup_rides_stream(
     copy was emitted at most ``memory_days`` earlier; a copy arriving later
     than that is emitted again.  State is one timestamp per record and is
     released by an event-time timeout once the watermark passes the memory.
+    All copies of a record within one micro-batch meet in one call, so
+    ``max_files_per_trigger`` bounds the largest group.
     """
-    rides = ride_stream(spark, source, schema)
+    rides = ride_stream(spark, source, schema, max_files_per_trigger)
     columns = [f.name for f in _dedup_schema(rides.schema).fields]
     keyed = rides.select(
         *columns,
