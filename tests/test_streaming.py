@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-import pytest
-from pyspark.sql import functions as F
 
 from ridemart import streaming
 from ridemart.plans.mart import count_pairs
@@ -52,7 +50,7 @@ def _all_rows():
 
 def _run_in_chunks(spark, scratch, start):
     source = os.path.join(scratch, "arrivals")
-    for i, chunk in enumerate(CHUNKS):
+    for chunk in CHUNKS:
         spark.createDataFrame(chunk, SCHEMA).coalesce(1).write.mode("append").parquet(source)
         start(source)
     return source
