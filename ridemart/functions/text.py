@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from ridemart.functions._cols import as_col
 
-# Java's \s is ASCII white space: blank, tab, line feed, vertical tab, form
-# feed and carriage return.
-EDGE_SPACE = r"^\s+|\s+\z"
+# ASCII white space: blank, tab, line feed, vertical tab, form feed and
+# carriage return (Java's \s in the patterns below is the same set).
+ASCII_SPACE = " \t\n\u000b\f\r"
 # The last comma-separated part of an address when it is two ASCII letters,
 # possibly surrounded by white space.
 DISTRICT = r",\s*([A-Za-z]{2})\s*\z"
@@ -26,7 +26,7 @@ _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 def trim_space(text) -> Column:
     """Remove leading and trailing ASCII white space (not only blanks)."""
-    return F.regexp_replace(as_col(text), EDGE_SPACE, "")
+    return F.btrim(as_col(text), F.lit(ASCII_SPACE))
 
 
 def ascii_upper(text) -> Column:
