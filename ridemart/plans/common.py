@@ -2,11 +2,17 @@
 
 Most reports count pairs of a ride and a weather row of the same day.  They
 are computed without materializing the pairs: rides are first counted per
-day (and per any ride-side dimension) with a partial aggregate in every task,
-which shrinks billions of rows to a few thousand before the shuffle; the
-daily counts are then joined to the broadcast weather rows and summed.  A
-day reported twice therefore counts its rides twice, and the NULL day
-matches the NULL weather day, exactly as joining the rows would.
+distinct day text (and per any ride-side dimension) with a partial aggregate
+in every task, which shrinks billions of rows to a few thousand before the
+shuffle; only then is the day parsed, once per text.  The counts are joined
+to the broadcast weather rows and summed.  A day reported twice therefore
+counts its rides twice, and the NULL day matches the NULL weather day,
+exactly as joining the rows would.
+
+Catalyst pushes filters on grouping keys, inferred NOT NULL filters of
+equi-joins, and semi or anti joins below an aggregate.  Any of those on the
+parsed day would move the parse back onto every ride, so day matches here
+are null-safe and filters on the day are written against aggregate results.
 """
 
 from __future__ import annotations
@@ -20,18 +26,22 @@ from ridemart.sources.tables import BASES, FEED_LINES, RIDES, WEATHER, load_tabl
 
 
 def rides_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rides feed table: one row per pickup record received."""
     return load_table(spark, tables_dir, RIDES)
 
 
 def weather_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily weather observations, every measure a string as delivered."""
     return load_table(spark, tables_dir, WEATHER)
 
 
 def bases_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The registry of dispatch bases."""
     return load_table(spark, tables_dir, BASES)
 
 
 def feed_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing files as lines: ``file_name``, ``line_no`` and ``line``."""
     return load_table(spark, tables_dir, FEED_LINES)
 
 
