@@ -1,10 +1,10 @@
 """Top-k with ties, without collecting a group into one task.
 
 ``rank <= k`` keeps every row tied at the cut, so the kept set has no size
-bound.  The threshold value is found with a row-number limit, which keeps at
-most ``k`` rows per group in each task before any shuffle; the ranks of the
-at most ``k`` distinct values above it come from a tiny table.  The rows
-themselves are only filtered, never gathered.
+bound.  The cut value is found with a row-number limit, which keeps at most
+``k`` rows per group in each task before any shuffle; the ranks of the at
+most ``k`` distinct values at or above the cut come from a tiny table.  The
+rows themselves are only filtered, never gathered.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+
 def top_k_with_ties(
     df: DataFrame,
     value_col: str,
@@ -26,35 +27,38 @@ def top_k_with_ties(
     value, so ties share a rank and all rows tied at the cut are kept.  NULL
     values are never ranked.  Group columns may hold NULL, which is a group
     of its own.
+
+    The per-group cuts (one row per group) and value ranks (at most ``k``
+    rows per group) are broadcast when the caller proves the number of
+    groups is at most ``max_groups``; otherwise adaptive execution picks the
+    join from their measured size.  Without group columns the cut is a
+    scalar subquery and the value ranks at most ``k`` rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     source_cols = df.columns
     ranked = df.where(F.col(value_col).isNotNull())
     groups = list(group_cols)
-    if not groups:
-        # One group for the whole table: a constant key, so every step below
-        # is an equi-join against a one-row side.
-        ranked = ranked.withColumn("_all", F.lit(0))
-        groups = ["_all"]
-        max_groups = 1
-    small = F.broadcast if max_groups is not None else (lambda d: d)
+    small = F.broadcast if (max_groups is not None or not groups) else (lambda d: d)
     order = Window.partitionBy(*groups).orderBy(F.col(value_col).desc())
     # The k largest values of each group.  row_number() <= k becomes a group
-    # limit that Catalyst applies in every task before the shuffle.
+    # limit (or, for one group, a top-k) that runs in every task before the shuffle.
     top_values = (
         ranked.select(*groups, value_col)
         .withColumn("_rn", F.row_number().over(order))
         .where(F.col("_rn") <= k)
     )
-    thresholds = top_values.groupBy(*groups).agg(F.min(value_col).alias("_cut"))
-    thresholds = thresholds.select(*[F.col(g).alias(f"_t_{g}") for g in groups], "_cut")
-    cond = [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in groups]
-    kept = (
-        ranked.join(small(thresholds), cond, "inner")
-        .where(F.col(value_col) >= F.col("_cut"))
-        .select(*ranked.columns)
-    )
+    cuts = top_values.groupBy(*groups).agg(F.min(value_col).alias("_cut"))
+    if groups:
+        cuts = cuts.select(*[F.col(g).alias(f"_t_{g}") for g in groups], "_cut")
+        cond = [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in groups]
+        kept = (
+            ranked.join(small(cuts), cond, "inner")
+            .where(F.col(value_col) >= F.col("_cut"))
+            .select(*ranked.columns)
+        )
+    else:
+        kept = ranked.where(F.col(value_col) >= cuts.select("_cut").scalar())
     # At most k distinct values per group survive the cut; rank them.
     value_counts = kept.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_n"))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
