@@ -67,3 +67,19 @@ def test_day_text_is_parsed_after_the_first_count(spark, sf001):
         for i in scans:
             assert "DataFilters: []" in lines[i], query.__name__
             assert "gettimestamp" not in lines[i - 1], query.__name__
+
+
+def test_no_pairwise_joins(spark, sf001):
+    """No query pairs rows without a key (nested-loop or Cartesian joins)."""
+    for query in DAY_COUNT_QUERIES + [
+        mart.top_addresses_per_band,
+        mart.null_safe_date_join,
+        mart.approx_distinct_addresses_by_band,
+        quality.top_pickup_addresses,
+        quality.feed_column_profile,
+        quality.landing_file_audit,
+        bases.rides_by_base,
+        bases.orphan_base_rides,
+    ]:
+        text = _plan(query(spark, sf001))
+        assert "NestedLoopJoin" not in text and "CartesianProduct" not in text, query.__name__
