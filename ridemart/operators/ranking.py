@@ -1,10 +1,13 @@
 """Top-k with ties, without collecting a group into one task.
 
 ``rank <= k`` keeps every row tied at the cut, so the kept set has no size
-bound.  The cut value is found with a row-number limit, which keeps at most
-``k`` rows per group in each task before any shuffle; the ranks of the at
-most ``k`` distinct values at or above the cut come from a tiny table.  The
-rows themselves are only filtered, never gathered.
+bound.  The k largest rows of each group are found with a row-number limit,
+which keeps at most ``k`` rows per group in each task before any shuffle.
+Every row with a value above the cut is among them, so they alone give the
+rank of each value at or above the cut (1 plus the rows with a larger
+value).  Joining the rows to those at most ``k`` ranked values per group
+keeps exactly the rows with rank at most ``k``; the rows themselves are only
+filtered by that join, never gathered.
 """
 
 from __future__ import annotations
@@ -28,47 +31,41 @@ def top_k_with_ties(
     values are never ranked.  Group columns may hold NULL, which is a group
     of its own.
 
-    The per-group cuts (one row per group) and value ranks (at most ``k``
-    rows per group) are broadcast when the caller proves the number of
-    groups is at most ``max_groups``; otherwise adaptive execution picks the
-    join from their measured size.  Without group columns the cut is a
-    scalar subquery and the value ranks at most ``k`` rows.
+    The ranked values (at most ``k`` per group) are broadcast when the caller
+    proves the number of groups is at most ``max_groups``, and always when
+    there are no group columns; otherwise adaptive execution picks the join
+    from their measured size.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
     source_cols = df.columns
     ranked = df.where(F.col(value_col).isNotNull())
     groups = list(group_cols)
-    small = F.broadcast if (max_groups is not None or not groups) else (lambda d: d)
     order = Window.partitionBy(*groups).orderBy(F.col(value_col).desc())
-    # The k largest values of each group.  row_number() <= k becomes a group
-    # limit (or, for one group, a top-k) that runs in every task before the shuffle.
-    top_values = (
+    # The k largest rows of each group.  row_number() <= k becomes a group
+    # limit (or, for one group, a top-k) applied in every task before the shuffle.
+    top_rows = (
         ranked.select(*groups, value_col)
         .withColumn("_rn", F.row_number().over(order))
         .where(F.col("_rn") <= k)
     )
-    cuts = top_values.groupBy(*groups).agg(F.min(value_col).alias("_cut"))
-    if groups:
-        cuts = cuts.select(*[F.col(g).alias(f"_t_{g}") for g in groups], "_cut")
-        cond = [F.col(g).eqNullSafe(F.col(f"_t_{g}")) for g in groups]
-        kept = (
-            ranked.join(small(cuts), cond, "inner")
-            .where(F.col(value_col) >= F.col("_cut"))
-            .select(*ranked.columns)
-        )
-    else:
-        kept = ranked.where(F.col(value_col) >= cuts.select("_cut").scalar())
-    # At most k distinct values per group survive the cut; rank them.
-    value_counts = kept.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_n"))
+    # Rank of each of their distinct values: 1 plus the larger rows before it.
     before = order.rowsBetween(Window.unboundedPreceding, -1)
-    value_ranks = value_counts.select(
-        *groups,
-        value_col,
-        (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(1)).cast("int").alias(rank_col),
+    value_ranks = (
+        top_rows.groupBy(*groups, value_col)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            *groups,
+            value_col,
+            (F.coalesce(F.sum("_n").over(before), F.lit(0)) + F.lit(1)).cast("int").alias(rank_col),
+        )
     )
     keys = groups + [value_col]
     value_ranks = value_ranks.select(*[F.col(c).alias(f"_v_{c}") for c in keys], rank_col)
+    if max_groups is not None or not groups:
+        value_ranks = F.broadcast(value_ranks)
     cond = [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in keys]
-    out = kept.join(small(value_ranks), cond, "inner")
+    # Values below the cut are not among the ranked values, so the join
+    # keeps exactly the rows ranked at most k.
+    out = ranked.join(value_ranks, cond, "inner").where(F.col(rank_col) <= k)
     return out.select(*source_cols, rank_col)
