@@ -53,18 +53,16 @@ def rides_by_base_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     a missing code or one absent from the registry.
     """
     texts = count_raw(rides_table(spark, tables_dir), ["pickup_date", "base"])
-    per_code = texts.groupBy(
-        ride_day().alias("ride_day"), normalize_code(F.col("base")).alias("_base")
-    ).agg(F.sum("_raw_n").alias("_rides"))
     reg = bounded_broadcast(registry(bases_table(spark, tables_dir)))
-    joined = per_code.join(reg, per_code["_base"] == reg["_code"], "left")
+    # One registry lookup per distinct (day text, base text), then one aggregate.
+    joined = texts.join(reg, normalize_code(texts["base"]) == reg["_code"], "left")
     status = (
         F.when(F.col("_code").isNull(), F.lit("UNREGISTERED"))
         .when(F.col("license_status").isNull(), F.lit("UNKNOWN"))
         .otherwise(F.col("license_status"))
     )
-    return joined.groupBy("ride_day", status.alias("status")).agg(
-        F.sum("_rides").cast("long").alias("rides")
+    return joined.groupBy(ride_day().alias("ride_day"), status.alias("status")).agg(
+        F.sum("_raw_n").cast("long").alias("rides")
     )
 
 
