@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +16,9 @@ from ridemart.plans.common import weather_band, weather_day
 from ridemart.sources.tables import RIDE_FEED_COLUMNS
 
 ARRIVAL_COLUMN = "received_at"
-_EPOCH = dt.datetime(1970, 1, 1)
+# The epoch as wall-clock text: casting text to a time-zone-less timestamp
+# does not depend on the session's time zone.
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def ride_stream(
@@ -47,7 +47,8 @@ def event_time(column: str = ARRIVAL_COLUMN) -> Column:
     windows match calendar days of the stored time whatever the session's
     time zone.
     """
-    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), F.col(column))
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(column))
     return F.timestamp_micros(micros)
 
 

@@ -20,7 +20,8 @@ def _ride(day, hours, addr="1 Main St, NH", base="K1", no="000000001"):
     return (day, "9:00:00 AM", addr, None, base, no, T0 + dt.timedelta(hours=hours))
 
 
-# Made-up arrivals: repeats, re-sends 10 and 40 days later, bad dates, a late row.
+# Made-up arrivals: repeats, re-sends 10 and 40 days later, bad dates, a late row,
+# and arrivals late in the evening (22:00, 23:00).
 CHUNKS = [
     [
         _ride("1/1/2018", 0),
@@ -28,11 +29,13 @@ CHUNKS = [
         _ride("1/1/2018", 5, no="000000002"),
         _ride("n/a", 6, base=None),
         _ride(None, 7),
+        _ride("1/1/2018", 14, no="000000003"),
     ],
     [
         _ride("1/1/2018", 24 * 10),
         _ride("12/20/2017", 24 * 10 + 1, addr=None),
         _ride("1/11/2018", 24 * 10 + 2),
+        _ride("1/11/2018", 24 * 10 + 15, no="000000004"),
     ],
     [
         _ride("1/1/2018", 24 * 41),
@@ -100,7 +103,7 @@ def test_humidity_mart_stream_equals_batch(spark, scratch):
         spark.createDataFrame(_all_rows(), SCHEMA), weather, weather_dims={"humidity_range": weather_band()}
     )
     assert got == normalized(tuple(r) for r in batch.collect())
-    assert (70, 12) in got and (None, 2) in got
+    assert (70, 14) in got and (None, 2) in got
 
 
 def _brute_force_dedup(rows, memory=dt.timedelta(days=30)):
@@ -123,3 +126,12 @@ def test_dedup_stream_matches_brute_force(spark, scratch):
     assert got == want
     # The 10-day re-send is dropped, the 41-day one emitted again, once.
     assert sum(1 for r in got if r[0] == "1/1/2018" and r[5] == "000000001") == 2
+
+
+def test_arrival_days_do_not_depend_on_the_session_time_zone(spark, scratch):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        test_arrival_day_counts_stream(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
