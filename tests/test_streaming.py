@@ -135,3 +135,12 @@ def test_arrival_days_do_not_depend_on_the_session_time_zone(spark, scratch):
         test_arrival_day_counts_stream(spark, scratch)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_dedup_does_not_depend_on_the_session_time_zone(spark, scratch):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        test_dedup_stream_matches_brute_force(spark, scratch)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
