@@ -90,3 +90,43 @@ def test_dedup_keeps_first_arrival_and_null_keys(spark):
     assert got == normalized([("a", None, t), ("a", "", t + dt.timedelta(days=1)), ("A", None, t + dt.timedelta(days=3)), (None, None, t)])
     dups = normalized(tuple(r) for r in duplicate_groups(df, ["x", "y"], "ts").collect())
     assert dups == normalized([("a", None, 2, t, t + dt.timedelta(days=2)), (None, None, 2, t, t)])
+
+
+def _fields(line):
+    inside, commas = False, 0
+    for ch in line:
+        if ch == '"':
+            inside = not inside
+        elif ch == "," and not inside:
+            commas += 1
+    return commas + 1
+
+
+def test_landing_audit_counts_fields_outside_quotes(spark):
+    from ridemart.plans.quality import RIDES_HEADER, audit_landing_lines
+
+    # Made-up landing lines: quoted commas, escaped quotes, an unclosed quote,
+    # a short line, a long line, and a second file with a wrong header.
+    lines = [
+        ("landing/rides/a.csv", 1, RIDES_HEADER),
+        ("landing/rides/a.csv", 2, '1/1/2020,9:00:00 AM," 1 Oak St, NH",,K1,123456789'),
+        ("landing/rides/a.csv", 3, '1/1/2020,"say ""hi"", ok",x,y,K1,1'),
+        ("landing/rides/a.csv", 4, "1/1/2020,9:00"),
+        ("landing/rides/a.csv", 5, "a,b,c,d,e,f,g,h"),
+        ("landing/rides/a.csv", 6, '1/1/2020,"open, quote,x,y,z'),
+        ("landing/rides/b.csv", 1, "DATE,TIME"),
+        ("landing/rides/b.csv", 2, "1,2,3"),
+    ]
+    df = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    got = {r["file_name"]: r for r in audit_landing_lines(df).collect()}
+    for name in ("landing/rides/a.csv", "landing/rides/b.csv"):
+        own = [(n, l) for f, n, l in lines if f == name]
+        width = _fields(own[0][1])
+        data = [_fields(l) for n, l in own[1:]]
+        row = got[name]
+        assert row["header_fields"] == width
+        assert row["data_lines"] == len(data)
+        assert row["short_lines"] == sum(1 for w in data if w < width)
+        assert row["long_lines"] == sum(1 for w in data if w > width)
+    assert got["landing/rides/a.csv"]["expected_header"] is True
+    assert got["landing/rides/b.csv"]["expected_header"] is False
