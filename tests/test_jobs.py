@@ -221,3 +221,17 @@ def test_snapshot_rerun_with_no_rows_empties_only_that_date(spark, scratch):
     emptied = read_snapshot(spark, scratch, "ingest", "uberdata", "20180101")
     assert emptied.count() == 0 and emptied.columns == ["k", "v"]
     assert read_snapshot(spark, scratch, "ingest", "uberdata", "20180102").count() == 2
+
+
+def test_repeated_and_empty_header_names(spark, scratch):
+    from ridemart.sources.feeds import read_csv_feed
+
+    path = os.path.join(scratch, "dup", "f.csv")
+    _write(path, 'a,x,y,X,,b\n1,"q,w",,"",  z ,6\n1,2\n1,2,3,4,5,6,7,8\n')
+    df = read_csv_feed(spark, os.path.dirname(path))
+    assert df.columns == ["a", "x1", "y", "X3", "_c4", "b"]
+    rows = [tuple(r) for r in df.collect()]
+    assert len(rows) == 3
+    assert ("1", "q,w", None, None, "  z ", "6") in rows
+    assert ("1", "2", None, None, None, None) in rows
+    assert ("1", "2", "3", "4", "5", "6") in rows
