@@ -196,6 +196,13 @@ def quality_rules(docs: DataFrame, model_file: str, columns: tuple[str, ...] = (
     return judge(stored(measure(docs, model_file, list(columns)), "quality"))
 
 
+def keep_good(docs: DataFrame, model_file: str) -> DataFrame:
+    """The rows of docs, with all their columns, that quality_rules keeps."""
+    rows = docs.select(F.struct("*").alias("_document"), "text", "lang")
+    kept = quality_rules(rows, model_file, ("_document", "lang")).filter("kept")
+    return kept.select("_document.*")
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures and verdict of every document."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
