@@ -128,7 +128,8 @@ def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
     bits, tables = key_plan(vectors.count())
     keyed = stored(_keyed(vectors, bits, tables).dropDuplicates(["vec_id"]), "codes")
-    dealt = block_pairs(keyed.select("*", F.posexplode("keys").alias("table", "key")), ["table", "key"], "vec_id", BLOCK)
+    places = keyed.select("vec_id", F.posexplode("keys").alias("table", "key"))
+    dealt = block_pairs(places, ["table", "key"], "vec_id", BLOCK).join(keyed, "vec_id").repartition("table", "key", "pair")
     links = stored(dealt.groupBy("table", "key", "pair").applyInPandas(_compare, "vec_id long, n_links long, other long"), "pairs")
     counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
     found = connected_components(links.select("vec_id", "other")).toDF("vec_id", "component_id")
