@@ -9,14 +9,12 @@ from ridemart.operators.enrich import (
 )
 from ridemart.operators.headers import clean_header_names, normalize_headers
 from ridemart.operators.join import (
-    bounded_broadcast,
     pair_by_day,
 )
 from ridemart.operators.ranking import top_k_with_ties
 
 __all__ = [
     "TRANSFORMS",
-    "bounded_broadcast",
     "clean_header_names",
     "duplicate_groups",
     "enrich_rides",

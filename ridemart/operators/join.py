@@ -1,49 +1,22 @@
 """Joining rides to daily weather on the day.
 
 The weather side has one row per reported day, so it stays small however
-large the rides become; it is broadcast, but only after a short job has
-proved its row count is under a bound.  Beyond the bound the join falls
-back to a shuffle join, where adaptive execution splits skewed partitions.
+large the rides become, and Spark broadcasts it by its measured size.  If it
+ever outgrows the session's limit the join becomes a shuffle join, where
+adaptive execution splits skewed partitions.
 
 The day match is null-safe: a ride whose day could not be parsed pairs with
-every weather row whose day could not be parsed.  In a shuffle join all
-those rows would share one key and land in one task; in the broadcast join
-the ride side is never shuffled, so the NULL day costs nothing extra.
+every weather row whose day could not be parsed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest row count broadcast without question.  Weather rows are a date and
-# a few small values, so this bound keeps the broadcast to tens of megabytes.
-DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
 
-
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` provably has at most ``max_rows`` rows, else ``df``.
-
-    The proof is a ``limit(max_rows + 1).count()`` job, which stops reading as
-    soon as the bound is crossed.  Use it on sides of fixed-width rows.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def pair_by_day(
-    left: DataFrame,
-    right: DataFrame,
-    left_day: str,
-    right_day: str,
-    how: str = "inner",
-    max_broadcast_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join ``left`` to the (small) ``right`` where the days are equal, NULL equal to NULL.
+def pair_by_day(left: DataFrame, right: DataFrame, left_day: str, right_day: str, how: str = "inner") -> DataFrame:
+    """Join ``left`` to ``right`` where the days are equal, NULL equal to NULL.
 
     Both day columns stay in the result; callers project what they need.
     """
-    small = bounded_broadcast(right, max_broadcast_rows)
-    cond = left[left_day].eqNullSafe(small[right_day])
-    return left.join(small, cond, how)
+    return left.join(right, left[left_day].eqNullSafe(right[right_day]), how)

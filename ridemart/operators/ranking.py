@@ -22,7 +22,6 @@ def top_k_with_ties(
     k: int,
     group_cols: tuple[str, ...] = (),
     rank_col: str = "rank",
-    max_groups: int | None = None,
 ) -> DataFrame:
     """Rows of ``df`` whose rank by descending ``value_col`` within the group is at most ``k``.
 
@@ -31,10 +30,8 @@ def top_k_with_ties(
     values are never ranked.  Group columns may hold NULL, which is a group
     of its own.
 
-    The ranked values (at most ``k`` per group) are broadcast when the caller
-    proves the number of groups is at most ``max_groups``, and always when
-    there are no group columns; otherwise adaptive execution picks the join
-    from their measured size.
+    Without group columns the ranked values, at most ``k``, are broadcast;
+    otherwise Spark picks the join from their measured size.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -62,7 +59,7 @@ def top_k_with_ties(
     )
     keys = groups + [value_col]
     value_ranks = value_ranks.select(*[F.col(c).alias(f"_v_{c}") for c in keys], rank_col)
-    if max_groups is not None or not groups:
+    if not groups:
         value_ranks = F.broadcast(value_ranks)
     cond = [F.col(c).eqNullSafe(F.col(f"_v_{c}")) for c in keys]
     # Values below the cut are not among the ranked values, so the join

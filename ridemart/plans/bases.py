@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ridemart.functions import normalize_code, trim_space
 from ridemart.functions.text import ascii_upper
-from ridemart.operators.join import bounded_broadcast
 from ridemart.plans import _sql as q
 from ridemart.plans.common import bases_table, count_raw, ride_day, rides_table
 
@@ -41,7 +40,7 @@ def rides_by_base(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_code = rides_table(spark, tables_dir).groupBy(
         normalize_code(F.col("base")).alias("base_code")
     ).agg(F.count(F.lit(1)).alias("rides"))
-    reg = bounded_broadcast(registry(bases_table(spark, tables_dir)))
+    reg = registry(bases_table(spark, tables_dir))
     joined = per_code.join(reg, per_code["base_code"] == reg["_code"], "left")
     return joined.select("base_code", "base_name", "license_status", "rides")
 
@@ -53,7 +52,7 @@ def rides_by_base_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     a missing code or one absent from the registry.
     """
     texts = count_raw(rides_table(spark, tables_dir), ["pickup_date", "base"])
-    reg = bounded_broadcast(registry(bases_table(spark, tables_dir)))
+    reg = registry(bases_table(spark, tables_dir))
     # One registry lookup per distinct (day text, base text), then one aggregate.
     joined = texts.join(reg, normalize_code(texts["base"]) == reg["_code"], "left")
     status = (
@@ -71,7 +70,7 @@ def orphan_base_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_code = rides_table(spark, tables_dir).groupBy(
         normalize_code(F.col("base")).alias("base_code")
     ).agg(F.count(F.lit(1)).alias("rides"))
-    reg = bounded_broadcast(registry(bases_table(spark, tables_dir)).select("_code"))
+    reg = registry(bases_table(spark, tables_dir)).select("_code")
     return per_code.join(reg, per_code["base_code"] == reg["_code"], "left_anti")
 
 

@@ -35,8 +35,8 @@ from ridemart.sources.tables import BASES, RIDES, WEATHER, load_table, write_new
 
 RIDES_DATASET = "uberdata"
 WEATHER_DATASET = "weatherdata"
-# Fields of the rides feed; files with more header columns are cut to these.
-RIDES_FEED_WIDTH = 6
+# Header of the rides feed; further columns of a file are cut off.
+RIDES_FEED_HEADER = ["DATE", "TIME", "PICK UP ADDRESS", "DROP OFF ADDRESS", "BASE", "DISPATCH NO"]
 
 
 def ingest_feed(
@@ -45,22 +45,22 @@ def ingest_feed(
     lake_root: str,
     dataset: str,
     run_date: str,
-    width: int | None = None,
+    names: list[str] | None = None,
 ) -> DataFrame:
     """Land the CSV files under ``source`` as the ingest snapshot of ``dataset``.
 
-    Columns are strings named by the header with white space replaced by
-    ``_``.  Returns the snapshot as read back.
+    Columns are strings named by ``names`` or the header, with white space
+    replaced by ``_``.  Returns the snapshot as read back.
     """
     snapshot_path(lake_root, "ingest", dataset, run_date)
-    landed = normalize_headers(read_csv_feed(spark, source, width=width))
+    landed = normalize_headers(read_csv_feed(spark, source, names=names))
     write_snapshot(landed, lake_root, "ingest", dataset, run_date)
     return read_snapshot(spark, lake_root, "ingest", dataset, run_date)
 
 
 def ingest_rides_feed(spark: SparkSession, source, lake_root: str, run_date: str) -> DataFrame:
     """Land the delivered rides CSV files: six string columns, one row per data line."""
-    return ingest_feed(spark, source, lake_root, RIDES_DATASET, run_date, width=RIDES_FEED_WIDTH)
+    return ingest_feed(spark, source, lake_root, RIDES_DATASET, run_date, names=RIDES_FEED_HEADER)
 
 
 def ingest_weather_feed(spark: SparkSession, source, lake_root: str, run_date: str) -> DataFrame:

@@ -283,9 +283,7 @@ def top_addresses_per_band(spark: SparkSession, tables_dir: str, k: int = 3) ->
         weather_dims={"humidity_range": weather_band()},
         pre_aggregate=False,
     ).where(F.col("address").isNotNull())
-    # Bands of pairs are bands of weather rows: count them on the small side.
-    bands = weather_table(spark, tables_dir).select(weather_band()).distinct().count()
-    ranked = top_k_with_ties(counts, "count", k, group_cols=("humidity_range",), max_groups=bands)
+    ranked = top_k_with_ties(counts, "count", k, group_cols=("humidity_range",))
     return ranked.select("humidity_range", "address", "count", "rank")
 
 
@@ -299,9 +297,10 @@ def approx_distinct_addresses_by_band(
     broadcast weather rows, and the sketches of a band are unioned.  With
     ``lg_config_k = 14`` the relative standard error is under 1%.  A day
     reported twice unions the same sketch twice, which changes nothing.
+    Sketches skip empty text, so addresses are counted behind a prefix.
     """
     per_text = rides_table(spark, tables_dir).groupBy("pickup_date").agg(
-        F.hll_sketch_agg("pickup_address", lg_config_k).alias("_sketch")
+        F.hll_sketch_agg(F.concat(F.lit("@"), "pickup_address"), lg_config_k).alias("_sketch")
     )
     days = per_text.select(ride_day().alias("_ride_day"), "_sketch")
     wx = weather_table(spark, tables_dir).select(

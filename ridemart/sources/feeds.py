@@ -20,20 +20,22 @@ def _reader(spark: SparkSession):
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("escape", '"')  # a doubled quote stands for one; a backslash is a plain character
         .option("multiLine", False)
     )
 
 
 def read_csv_feed(
-    spark: SparkSession, path, width: int | None = None
+    spark: SparkSession, path, width: int | None = None, names: list[str] | None = None
 ) -> DataFrame:
     """Read every CSV file under ``path`` as string columns named by the header.
 
     With ``width`` set, only the first ``width`` header columns are kept and
     fields are taken by position in every file, so a file whose header has
-    extra trailing columns still lands in the same table.
+    extra trailing columns still lands in the same table.  With ``names`` set,
+    fields take these names by position, whatever the headers say.
     """
-    names = _reader(spark).csv(path).columns
+    names = names or _reader(spark).csv(path).columns
     if width is not None:
         if len(names) < width:
             raise ValueError(

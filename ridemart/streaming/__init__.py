@@ -14,10 +14,10 @@ for a continuously running query.
 from ridemart.streaming.rides import (
     arrival_day_counts_stream,
     dedup_rides_stream,
+    deduplicated_rides,
     humidity_mart_stream,
     land_rides_stream,
     late_rides_stream,
-    latest_rows,
     latest_table,
     ride_stream,
 )
@@ -25,10 +25,10 @@ from ridemart.streaming.rides import (
 __all__ = [
     "arrival_day_counts_stream",
     "dedup_rides_stream",
+    "deduplicated_rides",
     "humidity_mart_stream",
     "land_rides_stream",
     "late_rides_stream",
-    "latest_rows",
     "latest_table",
     "ride_stream",
 ]

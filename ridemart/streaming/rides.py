@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from ridemart.functions import parse_us_date
 from ridemart.operators.headers import normalize_headers
-from ridemart.operators.join import bounded_broadcast
 from ridemart.plans.common import weather_band, weather_day
 from ridemart.sources.tables import RIDE_FEED_COLUMNS
 
 ARRIVAL_COLUMN = "received_at"
-# The epoch as wall-clock text: casting text to a time-zone-less timestamp
-# does not depend on the session's time zone.
-_EPOCH = "1970-01-01 00:00:00"
 
 
 def ride_stream(
@@ -40,18 +34,6 @@ def ride_stream(
     return reader.parquet(source)
 
 
-def event_time(column: str = ARRIVAL_COLUMN) -> Column:
-    """The arrival time as an event-time instant, reading the wall clock as UTC.
-
-    Watermarks need an instant; taking the wall clock as UTC makes one-day
-    windows match calendar days of the stored time whatever the session's
-    time zone.
-    """
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(column))
-    return F.timestamp_micros(micros)
-
-
 def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     query = writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -100,27 +82,43 @@ def late_rides_stream(
     return _start(writer, checkpoint, trigger)
 
 
+VERSIONS_KEPT = 3
+
+
+def _folder(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for a folder, wherever it is stored."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()), at
+
+
+def _complete_batches(spark: SparkSession, target: str) -> list[int]:
+    """Numbers of the batches whose write to ``target`` has ended."""
+    files, done = _folder(spark, f"{target}/batch_id=*/_SUCCESS")
+    found = files.globStatus(done) or []
+    return sorted(int(f.getPath().getParent().getName().partition("=")[2]) for f in found)
+
+
 def _versioned_sink(target: str):
-    """A batch writer that stores each batch under ``batch_id=<n>``, replacing a retried batch."""
+    """A batch writer that stores each batch as a new version of the whole table.
+
+    A retried batch replaces its own version.  Of the versions written by this
+    writer the last few stay, for readers that are still at work on them.
+    """
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        written.append(batch_id)
+        while len(written) > VERSIONS_KEPT:
+            files, old = _folder(batch.sparkSession, f"{target}/batch_id={written.pop(0)}")
+            files.delete(old, True)
 
     return write
 
 
-def latest_rows(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """For each key, the row of the latest batch written by a versioned sink."""
-    rows = spark.read.parquet(target)
-    latest = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").drop("_rn", "batch_id")
-
-
 def latest_table(spark: SparkSession, target: str) -> DataFrame:
-    """The complete table written by the latest batch of a versioned sink."""
-    rows = spark.read.parquet(target)
-    last = rows.agg(F.max("batch_id").alias("_last"))
-    return rows.join(last, rows["batch_id"] == last["_last"], "left_semi").drop("batch_id")
+    """The table as of the last batch that a versioned sink has written completely."""
+    return spark.read.parquet(f"{target}/batch_id={_complete_batches(spark, target)[-1]}")
 
 
 def arrival_day_counts_stream(
@@ -128,30 +126,24 @@ def arrival_day_counts_stream(
     source: str,
     target: str,
     checkpoint: str,
-    watermark: str = "2 days",
     schema=None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Records per arrival day, and how many lack a usable pickup day.
 
-    A one-day event-time window with a watermark: a day's state is dropped
-    once arrivals are ``watermark`` past its end.  Each batch appends the
-    days it changed; :func:`latest_rows` on ``arrival_day`` reads the result.
+    State is one row per arrival day, so it is kept for good and a record
+    counts however late its file comes.  Each batch stores all days as a new
+    version, read with :func:`latest_table`.
     """
-    rides = ride_stream(spark, source, schema).withColumn("_event_time", event_time())
     counts = (
-        rides.withWatermark("_event_time", watermark)
-        .groupBy(
-            F.window("_event_time", "1 day"),
-            F.to_date(F.col(ARRIVAL_COLUMN)).alias("arrival_day"),
-        )
+        ride_stream(spark, source, schema)
+        .groupBy(F.to_date(F.col(ARRIVAL_COLUMN)).alias("arrival_day"))
         .agg(
             F.count(F.lit(1)).alias("received"),
             F.count_if(parse_us_date(F.col("pickup_date")).isNull()).alias("undated"),
         )
-        .select("arrival_day", "received", "undated")
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_versioned_sink(target))
+    writer = counts.writeStream.outputMode("complete").foreachBatch(_versioned_sink(target))
     return _start(writer, checkpoint, trigger)
 
 
@@ -175,10 +167,7 @@ def humidity_mart_stream(
     per_day = rides.groupBy(parse_us_date(F.col("pickup_date")).alias("_ride_day")).agg(
         F.count(F.lit(1)).alias("_n")
     )
-    # The weather side is fixed: prove its size once, not in every batch.
-    wx = bounded_broadcast(
-        weather.select(weather_day().alias("_weather_day"), weather_band().alias("humidity_range"))
-    )
+    wx = weather.select(weather_day().alias("_weather_day"), weather_band().alias("humidity_range"))
     store = _versioned_sink(target)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -190,44 +179,23 @@ def humidity_mart_stream(
     return _start(writer, checkpoint, trigger)
 
 
-def _dedup_schema(schema: StructType) -> StructType:
-    return StructType([f for f in schema.fields if f.name in (*RIDE_FEED_COLUMNS, ARRIVAL_COLUMN)])
+def _new_arrivals(batch: DataFrame, earlier: DataFrame | None, memory: Column) -> DataFrame:
+    """The first copy of each record in ``batch`` that no emitted copy is close to in time."""
+    records = batch.groupBy(*RIDE_FEED_COLUMNS).agg(F.sort_array(F.collect_set(ARRIVAL_COLUMN)).alias("_times"))
+    none = F.array().cast(records.schema["_times"].dataType)
+    if earlier is None:
+        records = records.withColumn("_emitted", none)
+    else:
+        known = earlier.groupBy(*[F.col(c).alias(f"_{c}") for c in RIDE_FEED_COLUMNS]).agg(F.collect_set(ARRIVAL_COLUMN).alias("_before"))
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RIDE_FEED_COLUMNS]
+        records = records.join(known, same, "left").withColumn("_emitted", F.coalesce("_before", none))
 
+    def add(emitted: Column, time: Column) -> Column:
+        close = F.exists(emitted, lambda e: (time <= e + memory) & (e <= time + memory))
+        return F.when(close, emitted).otherwise(F.concat(emitted, F.array(time)))
 
-def _first_within(memory_ms: int):
-    """State function: emit a record unless its last emitted copy is at most ``memory_ms`` older.
-
-    Most records arrive once, so the single-row case returns its input
-    unchanged; only groups with copies are sorted and walked.
-    """
-
-    def emit(key, batches, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        parts = list(batches)
-        rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-        last = state.get[0] if state.exists else None
-        if len(rows) == 1:
-            ms = int(rows["_event_ms"].iat[0])
-            if last is not None and ms - last <= memory_ms:
-                return
-            state.update((ms,))
-            state.setTimeoutTimestamp(ms + memory_ms)
-            yield rows
-            return
-        rows = rows.sort_values("_event_ms", kind="stable")
-        keep = []
-        for i, ms in enumerate(rows["_event_ms"].tolist()):
-            if last is None or ms - last > memory_ms:
-                keep.append(i)
-                last = ms
-        state.update((last,))
-        state.setTimeoutTimestamp(last + memory_ms)
-        if keep:
-            yield rows.iloc[keep]
-
-    return emit
+    fresh = F.array_except(F.aggregate("_times", F.col("_emitted"), add), F.col("_emitted"))
+    return records.select(*RIDE_FEED_COLUMNS, F.explode(fresh).alias(ARRIVAL_COLUMN))
 
 
 def dedup_rides_stream(
@@ -236,7 +204,6 @@ def dedup_rides_stream(
     target: str,
     checkpoint: str,
     memory_days: int = 30,
-    watermark: str = "1 day",
     schema=None,
     trigger: dict | None = None,
     max_files_per_trigger: int | None = None,
@@ -244,30 +211,29 @@ def dedup_rides_stream(
     """Drop re-delivered records, remembering each record for ``memory_days`` after it was emitted.
 
     A record (the six feed columns, NULL equal to NULL) is emitted unless a
-    copy was emitted at most ``memory_days`` earlier; a copy arriving later
-    than that is emitted again.  State is one timestamp per record and is
-    released by an event-time timeout once the watermark passes the memory.
-    All copies of a record within one micro-batch meet in one call, so
-    ``max_files_per_trigger`` bounds the largest group.
+    copy was emitted within ``memory_days`` of its arrival time; a copy
+    arriving later than that is emitted again.  A record without a copy is
+    kept however late its file comes.  The emitted table itself is the
+    memory: each batch looks up only the days around its own arrival times,
+    and a retried batch replaces its own part.  Read the result with
+    :func:`deduplicated_rides`.
     """
     rides = ride_stream(spark, source, schema, max_files_per_trigger)
-    columns = [f.name for f in _dedup_schema(rides.schema).fields]
-    keyed = rides.select(
-        *columns,
-        event_time().alias("_event_time"),
-    ).withColumn("_event_ms", F.unix_millis("_event_time"))
-    memory_ms = int(memory_days) * 86_400_000
-    emitted = (
-        keyed.withWatermark("_event_time", watermark)
-        .groupBy(*RIDE_FEED_COLUMNS)
-        .applyInPandasWithState(
-            _first_within(memory_ms),
-            outputStructType=keyed.schema,
-            stateStructType="last_ms long",
-            outputMode="append",
-            timeoutConf=GroupStateTimeout.EventTimeTimeout,
-        )
-        .select(*columns)
-    )
-    writer = emitted.writeStream.format("parquet").option("path", target).outputMode("append")
-    return _start(writer, checkpoint, trigger)
+    memory = F.make_dt_interval(hours=F.lit(24 * int(memory_days)))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch = batch.select(*RIDE_FEED_COLUMNS, ARRIVAL_COLUMN)
+        earlier = None
+        if any(b < batch_id for b in _complete_batches(session, target)):
+            first, last = batch.agg(F.min(ARRIVAL_COLUMN), F.max(ARRIVAL_COLUMN)).first()
+            near = F.col(ARRIVAL_COLUMN).between(F.lit(first) - memory, F.lit(last) + memory)
+            earlier = session.read.parquet(target).filter((F.col("batch_id") < batch_id) & near)
+        _new_arrivals(batch, earlier, memory).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+
+    return _start(rides.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def deduplicated_rides(spark: SparkSession, target: str) -> DataFrame:
+    """All records that :func:`dedup_rides_stream` has emitted."""
+    return spark.read.parquet(target).drop("batch_id")

@@ -235,3 +235,25 @@ def test_repeated_and_empty_header_names(spark, scratch):
     assert ("1", "q,w", None, None, "  z ", "6") in rows
     assert ("1", "2", None, None, None, None) in rows
     assert ("1", "2", "3", "4", "5", "6") in rows
+
+
+def test_rides_feed_reads_quotes_and_takes_the_standard_names(spark, scratch):
+    # Made-up lines: doubled quotes, a backslash before a closing quote, and a longer header.
+    header = "DATE,TIME,PICK UP ADDRESS,DROP OFF ADDRESS,BASE,DISPATCH NO"
+    folder = os.path.join(scratch, "rides")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w") as out:
+        out.write(header + ',note\n' + '1,"say ""hi"", ok",x,y,K1,9,\n' * 50)
+    with open(os.path.join(folder, "b.csv"), "w") as out:
+        out.write(header + '\n2,"a\\",b,c,K1,9\n')
+    got = jobs.ingest_rides_feed(spark, folder, os.path.join(scratch, "lake"), "20200101")
+    assert got.columns == ["DATE", "TIME", "PICK_UP_ADDRESS", "DROP_OFF_ADDRESS", "BASE", "DISPATCH_NO"]
+    assert {tuple(r) for r in got.collect()} == {("1", 'say "hi", ok', "x", "y", "K1", "9"), ("2", "a\\", "b", "c", "K1", "9")}
+
+
+def test_csv_export_tells_empty_text_from_null(spark, scratch):
+    from ridemart.sources.export import read_single_csv, write_single_csv
+
+    rows = [("", 1), (None, 2), (" K1 ", 3)]
+    folder = write_single_csv(spark.createDataFrame(rows, "base string, n long"), os.path.join(scratch, "csv"))
+    assert {tuple(r) for r in read_single_csv(spark, folder, "base string, n long").collect()} == set(rows)

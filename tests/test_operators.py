@@ -7,7 +7,6 @@ import random
 
 from pyspark.sql import functions as F
 
-from ridemart.operators import join as join_mod
 from ridemart.operators.dedup import duplicate_groups, first_arrivals
 from ridemart.operators.join import pair_by_day
 from ridemart.operators.ranking import top_k_with_ties
@@ -30,12 +29,13 @@ def test_null_day_matches_null_day(spark):
 def test_pairing_without_broadcast_gives_same_rows(spark):
     left = spark.createDataFrame([(D1, "a"), (None, "c"), (None, "d")], "day date, ride string")
     right = spark.createDataFrame([(D1, 1), (None, 3), (None, 4)], "wday date, band int")
-    small = pair_by_day(left, right, "day", "wday", max_broadcast_rows=1)
-    assert normalized(tuple(r) for r in small.collect()) == normalized(
-        tuple(r) for r in pair_by_day(left, right, "day", "wday").collect()
-    )
-    assert join_mod.bounded_broadcast(right, 2) is right
-    assert join_mod.bounded_broadcast(right, 3) is not right
+    want = normalized(tuple(r) for r in pair_by_day(left, right, "day", "wday").collect())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert normalized(tuple(r) for r in pair_by_day(left, right, "day", "wday").collect()) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
 def _brute_top(rows, k):
@@ -60,8 +60,6 @@ def test_top_k_keeps_ties_at_the_cut(spark):
     for k in (1, 3, 10):
         got = top_k_with_ties(df, "v", k, group_cols=("g",)).select("g", "key", "v", "rank")
         assert normalized(tuple(r) for r in got.collect()) == _brute_top(rows, k)
-        bounded = top_k_with_ties(df, "v", k, group_cols=("g",), max_groups=3)
-        assert bounded.count() == got.count()
     flat = [(0, key, v) for _, key, v in rows]
     got = top_k_with_ties(df.select("key", "v"), "v", 2).select(F.lit(0), "key", "v", "rank")
     assert normalized(tuple(r) for r in got.collect()) == _brute_top(flat, 2)
@@ -69,10 +67,9 @@ def test_top_k_keeps_ties_at_the_cut(spark):
 
 def test_top_k_plan_limits_before_the_shuffle(spark):
     df = spark.range(1000).select((F.col("id") % 7).alias("g"), F.col("id").alias("v"))
-    plan = top_k_with_ties(df, "v", 3, group_cols=("g",), max_groups=7)._jdf.queryExecution()
+    plan = top_k_with_ties(df, "v", 3, group_cols=("g",))._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "WindowGroupLimit" in text
-    assert "BroadcastExchange" in text
 
 
 def test_dedup_keeps_first_arrival_and_null_keys(spark):

@@ -79,7 +79,7 @@ def test_arrival_day_counts_stream(spark, scratch):
     target = os.path.join(scratch, "arrivals_out")
     cp = os.path.join(scratch, "cp")
     _run_in_chunks(spark, scratch, lambda src: streaming.arrival_day_counts_stream(spark, src, target, cp))
-    got = sorted(tuple(r) for r in streaming.latest_rows(spark, target, ["arrival_day"]).collect())
+    got = sorted(tuple(r) for r in streaming.latest_table(spark, target).collect())
     want: dict = {}
     for r in _all_rows():
         day = r[6].date()
@@ -121,7 +121,7 @@ def test_dedup_stream_matches_brute_force(spark, scratch):
     target = os.path.join(scratch, "dedup")
     cp = os.path.join(scratch, "cp")
     _run_in_chunks(spark, scratch, lambda src: streaming.dedup_rides_stream(spark, src, target, cp))
-    got = normalized(tuple(r) for r in spark.read.parquet(target).collect())
+    got = normalized(tuple(r) for r in streaming.deduplicated_rides(spark, target).collect())
     want = _brute_force_dedup(_all_rows())
     assert got == want
     # The 10-day re-send is dropped, the 41-day one emitted again, once.
@@ -144,3 +144,32 @@ def test_dedup_does_not_depend_on_the_session_time_zone(spark, scratch):
         test_dedup_stream_matches_brute_force(spark, scratch)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def _arrivals(spark, folder, rows):
+    """Append one delivery; rows are (dispatch_no, arrival time)."""
+    full = [("1/1/2018", "1:00:00 AM", None, None, "K1", number, at) for number, at in rows]
+    spark.createDataFrame(full, SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_arrival_days_count_files_that_come_days_late(spark, scratch):
+    source, target, cp = (os.path.join(scratch, x) for x in ("in", "out", "cp"))
+    day = dt.datetime(2018, 1, 1, 12)
+    for number, at in enumerate([day, day + dt.timedelta(days=10), day, day + dt.timedelta(days=10), day]):
+        _arrivals(spark, source, [(str(number), at)])
+        streaming.arrival_day_counts_stream(spark, source, target, cp)
+    got = {r["arrival_day"].day: r["received"] for r in streaming.latest_table(spark, target).collect()}
+    assert got == {1: 3, 11: 2}
+
+
+def test_dedup_keeps_late_records_and_tells_microseconds_apart(spark, scratch):
+    source, target, cp = (os.path.join(scratch, x) for x in ("in", "out", "cp"))
+    t = dt.datetime(2018, 3, 1, 12)
+    tick = dt.timedelta(microseconds=300)
+    month = dt.timedelta(days=30)
+    _arrivals(spark, source, [("a", t + tick), ("a", t), ("b", t)])
+    streaming.dedup_rides_stream(spark, source, target, cp)
+    _arrivals(spark, source, [("late", t - dt.timedelta(days=9)), ("a", t + month), ("b", t + month + tick)])
+    streaming.dedup_rides_stream(spark, source, target, cp)
+    got = sorted((r["dispatch_no"], r["received_at"]) for r in streaming.deduplicated_rides(spark, target).collect())
+    assert got == [("a", t), ("b", t), ("b", t + month + tick), ("late", t - dt.timedelta(days=9))]
