@@ -34,7 +34,7 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """One row per conversation part and participant: conv_id, part, perspective, n_turns, text, loss_spans.
 
     turns: conv_id, turn, role (the speaker) and text; other columns are ignored.  Repeated
-    rows count once.  Turns without a number come last, equal numbers in order of speaker
+    rows count once.  Turns without a number end the first part, equal numbers in order of speaker
     and text, and a null text is empty.  A null role is a user called `unknown`, who like
     the system never becomes the assistant; a conversation of such turns alone gives no
     rows.  loss_spans: start and end of each stretch of text, in characters, that the model
@@ -42,7 +42,7 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """
     speaker = F.coalesce("role", F.lit(UNNAMED)).alias("speaker")
     said = turns.select("conv_id", "turn", speaker, F.coalesce("text", F.lit("")).alias("content")).distinct()
-    part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(-1)).cast("long")
+    part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)).cast("long")
     turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "speaker", "content")
     parts = said.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     people = said.filter(~F.col("speaker").isin(SYSTEM, UNNAMED)).select(F.col("conv_id").alias("_conv"), F.col("speaker").alias("perspective")).distinct()
