@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridemart.llm.blocks import block_pairs
 from ridemart.llm.components import connected_components
 from ridemart.llm.stored import stored
 from ridemart.llm.words import Words, mix, range_hash, small_chunks, sums_by_row, WORD_BASE
@@ -29,9 +30,11 @@ PREFIX = 0.25
 #: Orders after the first; each sorts the shingles by another hash.
 ORDERS = (1, 2)
 #: A shingle is common if over one in so many of all counted ones is it, so there are fewer than this.
-COMMON_ONE_IN = 1 << 16
+COMMON_ONE_IN = 1 << 20
 #: Sets that one task compares with each other, or with as many others.
 BLOCK = 512
+#: Tokens in at most so many of a task's sets are counted pair by pair.
+FEW_USES = 24
 SET = "n_shingles long, set_a long, set_b long"
 
 
@@ -66,14 +69,13 @@ def _all_sets(docs: DataFrame) -> DataFrame:
 
 
 def _prefix_tokens(docs: DataFrame) -> DataFrame:
-    """(token, set_a) for every shingle whose hash lies in the first PREFIX of all hashes."""
+    """(token, owner) for every shingle whose hash lies in the first PREFIX of all hashes."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_chunks(rows, "text"):
             shingles = Shingles(part.column("text"))
-            name = shingles.sets()[1].to_numpy()
             held = shingles.hash < np.uint64(int(PREFIX * 2**64))
-            yield pa.RecordBatch.from_arrays([pa.array(shingles.hash[held].view(np.int64)), pa.array(name[shingles.row[held]])], ["token", "owner"])
+            yield pa.RecordBatch.from_arrays([pa.array(shingles.hash[held].view(np.int64)), part.column("doc_id").take(pa.array(shingles.row[held]))], ["token", "owner"])
 
     return docs.mapInArrow(batches, "token long, owner long")
 
@@ -88,41 +90,73 @@ def _all_tokens(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(batches, "doc_id long, tokens array<long>")
 
 
-def _own_tokens(tokens: DataFrame) -> DataFrame:
-    """How many tokens each owner shares with no other: a partner lacks all of these."""
-    alone = tokens.groupBy("token").agg(F.min("owner").alias("owner"), F.max("owner").alias("last")).filter("owner = last")
-    return alone.groupBy("owner").agg(F.count("*").alias("own"))
+def _token_uses(tokens: DataFrame, common_from: int) -> DataFrame:
+    """One row (owner, own) for each owner of tokens that no other has, and one (common, uses) for each common token.
+
+    A partner of the owner lacks all of its own tokens.  Common ones have common_from
+    owners or more.
+    """
+    uses = tokens.groupBy("token").agg(F.min("owner").alias("first"), F.max("owner").alias("last"), F.count("*").alias("n"))
+    alone, many = F.col("first") == F.col("last"), F.col("n") >= common_from
+    return uses.filter(alone | many).groupBy(F.when(~many, F.col("first")).alias("owner"), F.when(many, F.col("token")).alias("common")).agg(F.count("*").alias("own"), F.max("n").alias("uses"))
 
 
 def _may_have_partner() -> Column:
     return 100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= PERCENT * F.col("n_shingles")
 
 
-def _prefixes(held: DataFrame, common: DataFrame, order: int) -> DataFrame:
-    """(doc_id, class, token): each document's prefix under one order, common shingles last."""
-    hot = np.sort(np.array([r[0] for r in common.collect()], np.int64))  # fewer than COMMON_ONE_IN
+def _prefixes(held: DataFrame, common: DataFrame) -> DataFrame:
+    """(order, doc_id, token): each document's prefix under every order.
+
+    All orders begin with the shingles that are not common and end with the most common.
+    """
+    known = common.toPandas().sort_values("common")  # fewer than COMMON_ONE_IN
+    hot, level = (np.append(x, 0) for x in (known["common"].to_numpy(np.int64), np.log2(known["uses"].to_numpy(float)).astype(np.int8) + 1))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in rows:
             lists = part.column("tokens")
-            size = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+            size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
             tokens = lists.flatten().to_numpy()
             row = np.repeat(np.arange(len(size)), size)
-            place = np.lexsort((mix(tokens.view(np.uint64) + np.uint64(order << 32)), np.isin(tokens, hot), row))
+            at = np.searchsorted(hot[:-1], tokens)
+            late = np.where(hot[at] == tokens, level[at], 0)
             rank = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-            need = -(-PERCENT * size // 100)
-            taken = place[rank < (size - need + 1)[row]]
-            yield pa.RecordBatch.from_arrays([part.column(c).take(pa.array(row[taken])) for c in ("doc_id", "class")] + [pa.array(tokens[taken])], ["doc_id", "class", "token"])
+            short = rank < (size - -(-PERCENT * size // 100) + 1)[row]
+            for order in ORDERS:
+                taken = np.lexsort((mix(tokens.view(np.uint64) + np.uint64(order << 32)), late, row))[short]
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(taken), order)), part.column("doc_id").take(pa.array(row[taken])), pa.array(tokens[taken])], ["order", "doc_id", "token"])
 
-    return held.select("doc_id", "class", "tokens").mapInArrow(batches, "doc_id long, class long, token long")
+    return held.select("doc_id", "tokens").mapInArrow(batches, "order long, doc_id long, token long")
 
 
-def _refined(held: DataFrame, common: DataFrame, order: int) -> DataFrame:
-    """held with classes split so that only documents linked by shared prefix tokens stay together."""
-    tokens = stored(_prefixes(held, common, order), "prefixes")
+def _refined(classes: DataFrame, tokens: DataFrame) -> DataFrame:
+    """(doc_id, class): classes split so that only documents connected by shared tokens stay together."""
+    tokens = tokens.join(classes, "doc_id")
     first = tokens.groupBy("class", "token").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    links = tokens.join(first, ["class", "token"]).select("first", "doc_id")
-    return stored(held.drop("class").join(connected_components(links).toDF("doc_id", "class"), "doc_id"), "classes")
+    return connected_components(tokens.join(first, ["class", "token"]).select("first", "doc_id")).toDF("doc_id", "class")
+
+
+def shared_counts(tokens: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
+    """How many tokens each two of n sets share; row names the set of each token."""
+    order = np.argsort(tokens, kind="stable")
+    tokens, row = tokens[order], row[order]
+    first = np.flatnonzero(np.append(True, tokens[1:] != tokens[:-1]))
+    uses = np.diff(np.append(first, len(tokens)))
+    counts = np.zeros(n * n, np.int64)
+    for k in range(2, FEW_USES + 1):  # tokens of few sets: count their pairs
+        at = first[uses == k]
+        for lo in range(0, len(at), 1 << 16):
+            sets = row[at[lo : lo + (1 << 16), None] + np.arange(k)]
+            counts += np.bincount((sets[:, :, None] * n + sets[:, None, :]).ravel(), minlength=n * n)
+    counts = counts.reshape(n, n)
+    at = np.flatnonzero(uses > FEW_USES)
+    for lo in range(0, len(at), 4096):  # tokens of many sets: multiply their indicator matrix
+        part = at[lo : lo + 4096]
+        has = np.zeros((n, len(part)), np.float32)
+        has[row[np.concatenate([np.arange(first[t], first[t] + uses[t]) for t in part])], np.repeat(np.arange(len(part)), uses[part])] = 1
+        counts += (has @ has.T).astype(np.int64)
+    return counts
 
 
 def linked_sets(ids: np.ndarray, lists: list[np.ndarray], split: int) -> np.ndarray:
@@ -131,20 +165,7 @@ def linked_sets(ids: np.ndarray, lists: list[np.ndarray], split: int) -> np.ndar
     split: where above 0, links inside lists[:split] and inside lists[split:] are left out.
     """
     size = np.array([len(x) for x in lists])
-    _, token, counts = np.unique(np.concatenate(lists), return_inverse=True, return_counts=True)
-    row = np.repeat(np.arange(len(lists)), size)
-    shared = counts[token] > 1
-    row, token = row[shared], np.unique(token[shared], return_inverse=True)[1]
-    common = np.zeros((len(lists), len(lists)), np.float32)
-    by_token = np.argsort(token, kind="stable")
-    row, token = row[by_token], token[by_token]
-    width = 4096
-    for lo in range(0, int(token[-1]) + 1 if len(token) else 0, width):
-        a, b = np.searchsorted(token, [lo, lo + width])
-        has = np.zeros((len(lists), width), np.float32)
-        has[row[a:b], token[a:b] - lo] = 1
-        common += has @ has.T
-    common = common.astype(np.int64)
+    common = shared_counts(np.concatenate(lists), np.repeat(np.arange(len(lists)), size), len(lists))
     linked = 100 * common >= PERCENT * (size[:, None] + size - common)
     if split:
         linked[:split, :split] = False
@@ -158,14 +179,9 @@ def linked_sets(ids: np.ndarray, lists: list[np.ndarray], split: int) -> np.ndar
         label = lower
 
 
-def _links(held: DataFrame) -> DataFrame:
+def _links(held: DataFrame, classes: DataFrame) -> DataFrame:
     """Links (doc_id, other) that connect what exact comparison connects in each class."""
-    sizes = held.groupBy("class").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    dealt = held.join(sizes, "class").withColumn("block", block)
-    # Block i meets every block j: the pair is named (smaller, larger).
-    pair = F.explode(F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda j: F.struct(F.least("block", j).alias("i"), F.greatest("block", j).alias("j"))))
-    dealt = dealt.withColumn("pair", pair)
+    dealt = block_pairs(classes, ["class"], "doc_id", BLOCK).join(held, "doc_id").repartition("class", "pair")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", kind="stable")
@@ -188,24 +204,28 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = stored(_all_sets(docs), "sets")
     names = ["n_shingles", "set_a", "set_b"]
     distinct = stored(sets.filter("n_shingles > 0").groupBy(names).agg(F.min("doc_id").alias("first")), "distinct")
-    own = _own_tokens(_prefix_tokens(docs)).withColumnRenamed("owner", "set_a")
-    left = distinct.join(own, "set_a", "left").filter(_may_have_partner()).select(F.col("first").alias("doc_id"), "n_shingles")
+    own = _token_uses(_prefix_tokens(docs), 1 << 62)
+    left = distinct.join(own, F.col("first") == F.col("owner"), "left").filter(_may_have_partner())
+    left = stored(left.select(F.col("first").alias("doc_id"), "n_shingles"), "left")
     texts = docs.join(left.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     held = stored(_all_tokens(texts), "held")
-    tokens = held.select(F.explode("tokens").alias("token"), F.col("doc_id").alias("owner"))
-    own = _own_tokens(tokens).withColumnRenamed("owner", "doc_id")
-    held = held.withColumn("n_shingles", F.size("tokens")).join(own, "doc_id", "left").filter(_may_have_partner())
-    held = stored(held.select("doc_id", "tokens", F.lit(0).cast("long").alias("class")), "candidates")
-    total = held.agg(F.sum(F.size("tokens"))).first()[0] or 0
-    common = held.select(F.explode("tokens").alias("token")).groupBy("token").count().filter(F.col("count") > total / COMMON_ONE_IN + 1).select("token")
-    common = stored(common, "common")
+    total = left.agg(F.sum("n_shingles")).first()[0] or 0
+    uses = stored(_token_uses(held.select(F.explode("tokens").alias("token"), F.col("doc_id").alias("owner")), total // COMMON_ONE_IN + 2), "uses")
+    classes = left.join(uses.filter("owner IS NOT NULL"), F.col("doc_id") == F.col("owner"), "left").filter(_may_have_partner()).select("doc_id", F.lit(0).alias("class"))
+    tokens = stored(_prefixes(held.join(classes, "doc_id", "left_semi"), uses.filter("common IS NOT NULL").select("common", "uses")), "prefixes")
     for order in ORDERS:
-        held = _refined(held, common, order)
-    found = connected_components(_links(held)).toDF("first", "component")
+        classes = _refined(classes, tokens.filter(F.col("order") == order))
+    found = connected_components(_links(held, classes)).toDF("first", "component")
     owner = distinct.join(found, "first", "left").select(*names, F.coalesce("component", "first").alias("component"))
     return sets.join(owner, names, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def keep_first(docs: DataFrame) -> DataFrame:
+    """docs without the documents that have a near-duplicate group with a smaller doc_id, and without repeated rows."""
+    later = near_duplicates(docs).filter("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
