@@ -35,6 +35,8 @@ COMMON_ONE_IN = 1 << 20
 BLOCK = 512
 #: Tokens in at most so many of a task's sets are counted pair by pair.
 FEW_USES = 24
+#: Pairs counted at a time, which bounds a task's memory.
+COUNTED_AT_ONCE = 1 << 20
 SET = "n_shingles long, set_a long, set_b long"
 
 
@@ -146,8 +148,9 @@ def shared_counts(tokens: np.ndarray, row: np.ndarray, n: int) -> np.ndarray:
     counts = np.zeros(n * n, np.int64)
     for k in range(2, FEW_USES + 1):  # tokens of few sets: count their pairs
         at = first[uses == k]
-        for lo in range(0, len(at), 1 << 16):
-            sets = row[at[lo : lo + (1 << 16), None] + np.arange(k)]
+        step = COUNTED_AT_ONCE // k**2
+        for lo in range(0, len(at), step):
+            sets = row[at[lo : lo + step, None] + np.arange(k)]
             counts += np.bincount((sets[:, :, None] * n + sets[:, None, :]).ravel(), minlength=n * n)
     counts = counts.reshape(n, n)
     at = np.flatnonzero(uses > FEW_USES)

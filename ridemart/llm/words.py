@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 _MASK = (1 << 64) - 1
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 
 @lru_cache(maxsize=8)
