@@ -292,23 +292,19 @@ def approx_distinct_addresses_by_band(
 ) -> DataFrame:
     """Estimated distinct pickup addresses per band, from mergeable HyperLogLog sketches.
 
-    Rides are folded into one sketch per distinct day text (each task merges
-    its rows before the shuffle), the texts are parsed and paired with the
-    broadcast weather rows, and the sketches of a band are unioned.  With
-    ``lg_config_k = 14`` the relative standard error is under 1%.  A day
-    reported twice unions the same sketch twice, which changes nothing.
-    Sketches skip empty text, so addresses are counted behind a prefix.
+    Each task keeps one sketch per band, so the shuffle does not grow with the
+    number of days.  With ``lg_config_k = 14`` the relative standard error is
+    under 1%.  A day's repeated reports of one band are one pair, as sketches
+    count an address once anyway.  Sketches skip empty text, so addresses are
+    counted behind a prefix.
     """
-    per_text = rides_table(spark, tables_dir).groupBy("pickup_date").agg(
-        F.hll_sketch_agg(F.concat(F.lit("@"), "pickup_address"), lg_config_k).alias("_sketch")
-    )
-    days = per_text.select(ride_day().alias("_ride_day"), "_sketch")
-    wx = weather_table(spark, tables_dir).select(
+    rides = rides_table(spark, tables_dir).select(ride_day().alias("_ride_day"), "pickup_address")
+    bands = weather_table(spark, tables_dir).select(
         weather_day().alias("_weather_day"), weather_band().alias("humidity_range")
-    )
-    pairs = pair_by_day(days, wx, "_ride_day", "_weather_day")
-    return pairs.groupBy("humidity_range").agg(
-        F.hll_sketch_estimate(F.hll_union_agg("_sketch", True)).cast("long").alias("distinct_addresses")
+    ).distinct()
+    sketch = F.hll_sketch_agg(F.concat(F.lit("@"), "pickup_address"), lg_config_k)
+    return pair_by_day(rides, bands, "_ride_day", "_weather_day").groupBy("humidity_range").agg(
+        F.hll_sketch_estimate(sketch).cast("long").alias("distinct_addresses")
     )
 
 
