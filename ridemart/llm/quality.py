@@ -172,7 +172,9 @@ def judge(measured: DataFrame) -> DataFrame:
         median("chars_per_token", 0.5).alias("_chars"), median("byte_share", 0.5).alias("_bytes"), median(per_word, 0.5).alias("_fertility")
     )
     by_length = sound.groupBy("_language", "_length").agg(median("token_entropy", 0.5).alias("_entropy"))
-    joined = measured.withColumns({"_language": language, "_length": length}).join(by_language, "_language", "left").join(by_length, ["_language", "_length"], "left")
+    # Spark knows the size of a stored table, and so moves the documents only if there are very many languages.
+    medians = stored(by_length.join(by_language, "_language"), "medians")
+    joined = measured.withColumns({"_language": language, "_length": length}).join(medians, ["_language", "_length"], "left")
     kept = (
         ~F.col("base_failed")
         & F.col("chars_per_token").between(CHARS_PER_TOKEN[0] * F.col("_chars"), CHARS_PER_TOKEN[1] * F.col("_chars"))
