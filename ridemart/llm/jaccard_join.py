@@ -137,7 +137,7 @@ def _refined(classes: DataFrame, tokens: DataFrame) -> DataFrame:
     tokens = tokens.join(classes, "doc_id")
     first = tokens.groupBy("class", "token").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
     # A document connects the first owners of its tokens.  Linked to the smallest of them, those repeat
-    # between documents, and so leave far fewer distinct links than document and owner would.
+    # between documents, and so leave fewer distinct links than document and owner would.
     owners = tokens.join(first, ["class", "token"]).groupBy("doc_id").agg(F.min("first").alias("least"), F.collect_set("first").alias("owners"))
     links = owners.select("least", F.explode(F.array_union("owners", F.array("doc_id"))).alias("other"))
     return connected_components(links).toDF("doc_id", "class")
