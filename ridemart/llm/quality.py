@@ -3,8 +3,8 @@
 A tokenizer meets running text of one language with much the same number of
 characters per token, share of byte-fallback tokens and token entropy.  Symbol
 noise, tables, encoded data and loops of one phrase stand out from that.  What is
-normal is measured over all documents, for each language and length of text, and a
-text outside the band around it is rejected.
+normal is measured over all distinct texts, for each language and length of text, and
+a text outside the band around it is rejected.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ridemart.llm.stored import stored
 from ridemart.llm.word_cache import WordCache, gather
-from ridemart.llm.words import BYTE_BASE, Words, mix, range_hash, small_chunks, sums_by_row
+from ridemart.llm.words import BYTE_BASE, WORD_BASE, Words, mix, range_hash, small_chunks, sums_by_row
 
 MODEL = "piece_bpe_32k.model"
 SYMBOLS = b"#*$%&|<>"
@@ -38,6 +38,8 @@ MEASURES = (
     "script string, n_tokens long, chars_per_token double, byte_share double, token_entropy double"
 )
 MEASURE_NAMES = [x.split()[0] for x in MEASURES.split(", ")]
+#: Hash of a text's words, by which copies are known.
+WORDS_HASH = "words_hash"
 
 
 def _script_of_bytes(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -121,7 +123,7 @@ def _fertility(model_file: str) -> Fertility:
 
 
 def measure_batch(text: pa.Array, model_file: str) -> list[pa.Array]:
-    """The columns of MEASURES for a column of texts."""
+    """The columns of MEASURES and WORDS_HASH for a column of texts."""
     words = Words(text)
     data = words.data
     inside = np.append(0, np.cumsum((data & 0xC0) != 0x80))
@@ -140,32 +142,37 @@ def measure_batch(text: pa.Array, model_file: str) -> list[pa.Array]:
         pa.array(chars / total),
         pa.array(n_bytes / total),
         pa.array(entropy),
+        pa.array(mix(range_hash(words.hash, words.first[:-1], words.first[1:], WORD_BASE)).view(np.int64)),
     ]
 
 
 def measure(docs: DataFrame, model_file: str, columns: list[str]) -> DataFrame:
-    """The named columns of docs with the MEASURES of each row's whole text."""
-    if clash := {x.lower() for x in columns} & set(MEASURE_NAMES):
+    """The named columns of docs with the MEASURES and WORDS_HASH of each row's whole text."""
+    names = [*MEASURE_NAMES, WORDS_HASH]
+    if clash := {x.lower() for x in columns} & set(names):
         raise ValueError(f"columns {sorted(clash)} are names of measures")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in small_chunks(rows, "text"):
             measured = measure_batch(part.column("text"), model_file)
-            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *measured], [*columns, *MEASURE_NAMES])
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *measured], [*columns, *names])
 
     read = docs.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*columns, "text"])))
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
-    return read.mapInArrow(batches, f"{kept}, {MEASURES}")
+    return read.mapInArrow(batches, f"{kept}, {MEASURES}, {WORDS_HASH} long")
 
 
 def judge(measured: DataFrame) -> DataFrame:
     """measured with the column kept: no base rule failed and every measure in its language's band.
 
     measured is read twice, so it should be a stored table.  It needs the column lang.
+    Copies of a text count once for the medians, however many there are.
     """
     language = F.coalesce(F.col("lang"), F.col("script"))
     length = F.round(F.log2(F.greatest(F.col("n_tokens"), F.lit(1)))).cast("int")
     sound = measured.filter(~F.col("base_failed")).withColumns({"_language": language, "_length": length})
+    compared = ("n_words", "n_tokens", "chars_per_token", "byte_share", "token_entropy")
+    sound = sound.groupBy("_language", "_length", WORDS_HASH).agg(*(F.min(x).alias(x) for x in compared))
     per_word = F.col("n_tokens") / F.col("n_words")
     median = F.percentile_approx
     by_language = sound.groupBy("_language").agg(
@@ -182,7 +189,7 @@ def judge(measured: DataFrame) -> DataFrame:
         & (F.col("byte_share") <= F.col("_bytes") + MORE_BYTE_TOKENS)
         & (F.col("token_entropy") >= LEAST_ENTROPY * F.col("_entropy"))
     )
-    return joined.withColumn("kept", F.coalesce(kept, F.lit(False))).select(*measured.columns, "kept")
+    return joined.withColumn("kept", F.coalesce(kept, F.lit(False))).select(*(c for c in measured.columns if c != WORDS_HASH), "kept")
 
 
 def quality_rules(docs: DataFrame, model_file: str, columns: tuple[str, ...] = ("doc_id", "lang")) -> DataFrame:

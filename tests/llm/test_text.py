@@ -167,3 +167,14 @@ def test_language_of_held_out_texts(spark, empty):
     blank = spark.createDataFrame([(1, None), (2, "12 — !"), (3, "é")], "doc_id long, text string")
     unknown = language_id.identify(blank, language_id.fit(empty)).collect()
     assert [(r["lang_pred"], r["score"]) for r in unknown] == [("und", 0.0)] * 3
+
+
+def measured(spark, rows):
+    """Made-up measures of sound texts, from language, tokens, entropy and words_hash."""
+    same = {"n_words": 100, "base_failed": False, "script": "latin", "chars_per_token": 3.0, "byte_share": 0.0}
+    return spark.createDataFrame([same | dict(zip(("lang", "n_tokens", "token_entropy", "words_hash"), r)) for r in rows])
+
+
+def test_copies_do_not_move_the_medians(spark):
+    rows = [("en", 256, 4.0, i) for i in range(40)] + [("en", 256, 4.5, 99)] * 60
+    assert quality.judge(measured(spark, rows)).filter("kept").count() == 100
