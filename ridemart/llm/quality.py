@@ -15,8 +15,9 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ridemart.llm.stored import stored
 from ridemart.llm.word_cache import WordCache, gather
@@ -32,6 +33,8 @@ MOST_TOKENS_PER_WORD = 1.3
 MORE_BYTE_TOKENS = 0.1
 #: Entropy grows with length, so it is compared with texts of about as many tokens.
 LEAST_ENTROPY = 0.93
+#: With fewer distinct texts, a median may well be that of junk.
+LEAST_TEXTS = 20
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, "
@@ -162,25 +165,73 @@ def measure(docs: DataFrame, model_file: str, columns: list[str]) -> DataFrame:
     return read.mapInArrow(batches, f"{kept}, {MEASURES}, {WORDS_HASH} long")
 
 
+def entropy_growth(by_length: DataFrame) -> np.ndarray:
+    """For each i, how much more entropy texts of 2**i tokens have than the shortest, within a language.
+
+    by_length: _language, _length, _texts and _entropy, the median.  Beyond the longest
+    lengths that can be compared, entropy counts as level.
+    """
+    longer = Window.partitionBy("_language").orderBy("_length")
+    steps = by_length.select(
+        "_length",
+        F.least("_texts", F.lead("_texts").over(longer)).alias("texts"),
+        ((F.lead("_entropy").over(longer) - F.col("_entropy")) / (F.lead("_length").over(longer) - F.col("_length"))).alias("step"),
+    ).filter("step IS NOT NULL")
+    many = (F.col("texts") >= LEAST_TEXTS).alias("many")
+    found = steps.groupBy("_length", many).agg((F.sum(F.col("step") * F.col("texts")) / F.sum("texts")).alias("step")).orderBy("_length").collect()
+    found = [r for r in found if r["many"]] or found
+    if not found:
+        return np.zeros(64)
+    step = np.interp(np.arange(63), [r["_length"] for r in found], [max(r["step"], 0.0) for r in found], right=0.0)
+    return np.append(0.0, np.cumsum(step))
+
+
 def judge(measured: DataFrame) -> DataFrame:
     """measured with the column kept: no base rule failed and every measure in its language's band.
 
     measured is read twice, so it should be a stored table.  It needs the column lang.
-    Copies of a text count once for the medians, however many there are.
+    Copies of a text count once for the medians, however many there are.  Where fewer than
+    LEAST_TEXTS texts of a language are about as long, the entropy to expect comes from its
+    other lengths, then from its script and from all texts, moved by the usual growth.
     """
     language = F.coalesce(F.col("lang"), F.col("script"))
     length = F.round(F.log2(F.greatest(F.col("n_tokens"), F.lit(1)))).cast("int")
     sound = measured.filter(~F.col("base_failed")).withColumns({"_language": language, "_length": length})
-    compared = ("n_words", "n_tokens", "chars_per_token", "byte_share", "token_entropy")
+    compared = ("script", "n_words", "n_tokens", "chars_per_token", "byte_share", "token_entropy")
     sound = sound.groupBy("_language", "_length", WORDS_HASH).agg(*(F.min(x).alias(x) for x in compared))
     per_word = F.col("n_tokens") / F.col("n_words")
     median = F.percentile_approx
+    sound = stored(sound, "distinct-texts")
+    by_length = stored(sound.groupBy("_language", "_length").agg(F.count("*").alias("_texts"), median("token_entropy", 0.5).alias("_entropy")), "entropies")
+    growth = F.array(*map(F.lit, entropy_growth(by_length).tolist()))
+
+    def level(entropy: str) -> Column:
+        return F.col(entropy) - growth[F.col("_length")]
+
+    enough = F.count("*") >= LEAST_TEXTS
     by_language = sound.groupBy("_language").agg(
-        median("chars_per_token", 0.5).alias("_chars"), median("byte_share", 0.5).alias("_bytes"), median(per_word, 0.5).alias("_fertility")
+        median("chars_per_token", 0.5).alias("_chars"),
+        median("byte_share", 0.5).alias("_bytes"),
+        median(per_word, 0.5).alias("_fertility"),
+        F.mode("script", True).alias("_script"),
+        F.when(enough, median(level("token_entropy"), 0.5)).alias("_of_language"),
     )
-    by_length = sound.groupBy("_language", "_length").agg(median("token_entropy", 0.5).alias("_entropy"))
+    by_script = sound.rollup("script").agg(enough.alias("enough"), median(level("token_entropy"), 0.5).alias("level")).collect()
+    of_all = next((r["level"] for r in by_script if r["script"] is None), None)
+    of_script = F.lit(of_all)
+    for r in by_script:
+        if r["script"] is not None and r["enough"]:
+            of_script = F.when(F.col("_script") == r["script"], r["level"]).otherwise(of_script)
+    # Where a length has few texts, the nearest shorter one of the language counts, then a longer one.
+    full = F.when(F.col("_texts") >= LEAST_TEXTS, level("_entropy"))
+    lengths = Window.partitionBy("_language").orderBy("_length")
+    shorter = F.last(full, True).over(lengths.rowsBetween(Window.unboundedPreceding, 0))
+    longer = F.first(full, True).over(lengths.rowsBetween(0, Window.unboundedFollowing))
+    near = by_length.select("_language", "_length", F.coalesce(shorter, longer).alias("_near"))
+    expected = F.coalesce("_near", "_of_language", of_script) + growth[F.col("_length")]
+    medians = near.join(by_language, "_language").select("_language", "_length", "_chars", "_bytes", "_fertility", expected.alias("_entropy"))
     # Spark knows the size of a stored table, and so moves the documents only if there are very many languages.
-    medians = stored(by_length.join(by_language, "_language"), "medians")
+    medians = stored(medians, "medians")
     joined = measured.withColumns({"_language": language, "_length": length}).join(medians, ["_language", "_length"], "left")
     kept = (
         ~F.col("base_failed")

@@ -171,10 +171,17 @@ def test_language_of_held_out_texts(spark, empty):
 
 def measured(spark, rows):
     """Made-up measures of sound texts, from language, tokens, entropy and words_hash."""
-    same = {"n_words": 100, "base_failed": False, "script": "latin", "chars_per_token": 3.0, "byte_share": 0.0}
-    return spark.createDataFrame([same | dict(zip(("lang", "n_tokens", "token_entropy", "words_hash"), r)) for r in rows])
+    same = {"base_failed": False, "script": "latin", "chars_per_token": 3.0, "byte_share": 0.0}
+    return spark.createDataFrame([same | {"n_words": r[1] // 2} | dict(zip(("lang", "n_tokens", "token_entropy", "words_hash"), r)) for r in rows])
 
 
 def test_copies_do_not_move_the_medians(spark):
     rows = [("en", 256, 4.0, i) for i in range(40)] + [("en", 256, 4.5, 99)] * 60
     assert quality.judge(measured(spark, rows)).filter("kept").count() == 100
+
+
+def test_rare_lengths_and_languages_are_held_to_the_entropy_of_others(spark):
+    rows = [("en", 2**k, 3.5 + k / 10, 100 * k + i) for k in (8, 9, 10) for i in range(30)]
+    good, junk = [("en", 2**13, 4.6, 1), ("de", 2**9, 4.4, 2), ("en", 2**7, 4.2, 3)], [("en", 2**14, 3.9, 4), ("fr", 2**9, 3.7, 5)]
+    kept = quality.judge(measured(spark, rows + good + junk)).filter("kept")
+    assert {tuple(r) for r in kept.select("lang", "n_tokens", "token_entropy").collect()} == {r[:3] for r in rows + good}
