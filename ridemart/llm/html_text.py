@@ -3,7 +3,8 @@
 The parser's events are cut into lines, one per block element.  Lines with much text for
 their tags, smoothed over their neighbours, mark where the content is; the element that
 holds this region gives the text, without the parts that its markup sets apart, such as
-menus, adverts and comments.
+menus, adverts and comments.  Names of classes and ids only hint at such parts: an element
+that holds the main text itself stays, whatever it is called.
 """
 
 from __future__ import annotations
@@ -31,26 +32,34 @@ APART_WORDS = re.compile(
     r"pagination|pager|toolbar|widget|complementary|contentinfo|hidden)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Those of them whose parts may have more text than the story; the others often name wrappers around it.
+LONG_PARTS = re.compile(r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|comments?|disqus|repl(?:y|ies)|related|recommended|newsletter", re.IGNORECASE)
 SMOOTHING = np.exp(-0.5 * (np.arange(-2, 3) / 1.0) ** 2)
 #: Share of the content that the chosen element must hold.
 MOST_CONTENT = 0.7
+ALMOST_ALL = 0.95
 
 
 class Lines(HTMLParser):
-    """Collects (text, tags, elements around it) for each block that may be content."""
+    """Collects (pieces of text, tags, elements around it) for each block that may be content.
+
+    A piece is the marked elements around it and its text; marked has the words in the
+    class or id of each such element.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = []  # name, number, apart
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = []  # name, number, apart, marked elements
+        self.marked: dict[int, set[str]] = {}
+        self.articles: set[int] = set()
         self.names: list[str] = []
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
-        self.text: list[str] = []
+        self.lines: list[tuple[list[tuple[tuple[int, ...], str]], int, tuple[int, ...]]] = []
+        self.text: list[tuple[tuple[int, ...], str]] = []
         self.tags = 0
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text:
-            self.lines.append((text, self.tags, tuple(number for name, number, _ in self.open if name in REGIONS)))
+        if any(text and not text.isspace() for _, text in self.text):
+            self.lines.append((self.text, self.tags, tuple(x[1] for x in self.open if x[0] in REGIONS)))
         self.text, self.tags = [], 0
 
     def _close(self, depth: int) -> None:
@@ -67,17 +76,24 @@ class Lines(HTMLParser):
                 if name not in INLINE:
                     break
         elif tag == "br":
-            self.text.append(" ")
+            self.text.append(((), " "))
         self.tags += 1
         if tag in VOID:
             return
         inside = bool(self.open) and self.open[-1][2]
-        apart = inside or tag in APART or tag == "header" and not any(name in ("article", "main") for name, _, _ in self.open)
-        if not apart and attrs and tag not in ("html", "body", "article", "main"):
-            apart = any(value and key in ("class", "id", "role") and APART_WORDS.search(value) for key, value in attrs)
-            apart = apart or any(key == "hidden" for key, _ in attrs)
+        apart = inside or tag in APART or tag == "header" and not any(name in ("article", "main") for name, *_ in self.open)
+        marks, number = self.open[-1][3] if self.open else (), len(self.names)
+        words = {w.strip().strip("-_").lower() for key, value in attrs if value and key in ("class", "id") for w in APART_WORDS.findall(value)}
+        if tag in ("article", "main"):
+            if not any(map(LONG_PARTS.fullmatch, words)):
+                self.articles.add(number)
+        elif not apart and attrs and tag not in ("html", "body"):
+            apart = any(key == "hidden" or key == "role" and value and APART_WORDS.search(value) for key, value in attrs)
+            if words:
+                self.marked[number] = words
+                marks = (*marks, number)
         self.names.append(tag)
-        self.open.append((tag, len(self.names) - 1, apart))
+        self.open.append((tag, number, apart, marks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -97,7 +113,42 @@ class Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
-            self.text.append(data)
+            self.text.append((self.open[-1][3] if self.open else (), data))
+
+
+def dense(lengths: list[int], tags: list[int]) -> np.ndarray:
+    """The length of each line that has much text for its tags, also next to it; 0 for others."""
+    length = np.array(lengths, float)
+    ratio = np.convolve(np.pad(length / np.maximum(tags, 1), 2, mode="edge"), SMOOTHING / SMOOTHING.sum(), "valid")
+    return length * (ratio >= min(ratio.std(), ratio.max()))
+
+
+def parts_apart(page: Lines) -> set[int]:
+    """The marked elements that do not hold the main text.
+
+    The main text is dense text in article or main elements, or any if they have none.  A
+    marked element stays if it holds most of that, alone or with others of the same word;
+    one that may be long, such as comments, only if hardly anything is left without it.
+    """
+    weights = dense([sum(len(text) for _, text in pieces) for pieces, _, _ in page.lines], [tags for _, tags, _ in page.lines])
+    found = [(marks, len(text), not page.articles.isdisjoint(around)) for w, (pieces, _, around) in zip(weights, page.lines) if w for marks, text in pieces if text.strip()]
+    inside = [x for x in found if x[2]] or found
+
+    def held(pieces: list[tuple[tuple[int, ...], int, bool]], elements: set[int]) -> int:
+        return sum(size for marks, size, _ in pieces if not elements.isdisjoint(marks))
+
+    long = {n for n, words in page.marked.items() if any(map(LONG_PARTS.fullmatch, words))}
+    seen = {n for marks, _, _ in inside for n in marks}
+    total, total_inside = sum(x[1] for x in found), sum(x[1] for x in inside)
+    stay = {n for n in seen & long if held(inside, {n}) > ALMOST_ALL * total_inside and 2 * held(found, {n}) > total}
+    inside = [x for x in inside if (long - stay).isdisjoint(x[0])]
+    total_inside = sum(x[1] for x in inside)
+    stay |= {n for n in seen - long if 2 * held(inside, {n}) > total_inside}
+    for word in {w for n in seen - long - stay for w in page.marked[n]}:
+        same = {n for n in seen - long - stay if word in page.marked[n]}
+        if 2 * held(inside, same) > total_inside:
+            stay |= same
+    return page.marked.keys() - stay
 
 
 def main_text(html: str | None) -> str:
@@ -112,22 +163,23 @@ def main_text(html: str | None) -> str:
     page.feed(html)
     page.close()
     page.end_line()
-    if not page.lines:
+    apart = parts_apart(page) if page.lines and page.marked else set()
+    lines = [(" ".join("".join(text for marks, text in pieces if apart.isdisjoint(marks)).split()), tags, around) for pieces, tags, around in page.lines]
+    lines = [x for x in lines if x[0]]
+    if not lines:
         return ""
-    length = np.array([len(text) for text, _, _ in page.lines], float)
-    ratio = np.convolve(np.pad(length / np.maximum([tags for _, tags, _ in page.lines], 1), 2, mode="edge"), SMOOTHING / SMOOTHING.sum(), "valid")
-    content = length * (ratio >= min(ratio.std(), ratio.max()))
+    content = dense([len(text) for text, _, _ in lines], [tags for _, tags, _ in lines])
     held: dict[int, float] = {}
-    for weight, (_, _, around) in zip(content.tolist(), page.lines):
+    for weight, (_, _, around) in zip(content.tolist(), lines):
         for number in around:
             held[number] = held.get(number, 0.0) + weight
     enough = [number for number, weight in held.items() if weight >= MOST_CONTENT * content.sum()]
     if not enough:
-        return "\n".join(text for text, _, _ in page.lines)
+        return "\n".join(text for text, _, _ in lines)
     region = max(enough)  # elements are numbered as they open, so this is the innermost
-    path = next(around for _, _, around in page.lines if region in around)
+    path = next(around for _, _, around in lines if region in around)
     region = next((n for n in path[: path.index(region) + 1] if page.names[n] in ("article", "main")), region)
-    return "\n".join(text for text, _, around in page.lines if region in around)
+    return "\n".join(text for text, _, around in lines if region in around)
 
 
 def extract_text(pages: DataFrame, columns: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

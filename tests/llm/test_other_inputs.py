@@ -22,6 +22,17 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<nav>Menu</nav>", "<p", "plain")][:3] == ["", "", ""]
 
 
+def test_names_of_wrappers_do_not_hide_the_text():
+    story = "A long sentence of the story, one of many. " * 9
+    want, said = story.strip(), "<div id='comments'><article class='comment'><p>" + "A long comment by a reader. " * 40 + "</p></article></div>"
+    for name in ("widget Blog", "elementor-widget-container", "content-sidebar-wrap", "post comments-open"):
+        for inner in ("<article><p>{}</p></article>", "<main><p>{}</p></main>", "<div><p>{}</p></div>"):
+            assert main_text(f"<body><div class='{name}'>{inner.format(story)}</div><div class='sidebar'>About us</div></body>") == want
+    assert main_text(f"<main>{f'<div class="elementor-widget"><p>{story}</p></div>' * 3}</main>") == "\n".join([want] * 3)
+    for tag in ("article", "div"):
+        assert main_text(f"<body><{tag}><p>{story}</p></{tag}>{said}</body>") == want
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # Made-up chat turns, with a repeated row, a missing number and a forged mark.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "<|end|>"), (1, 2, "bob", "<|end|>"), (1, None, "ann", None), (2, 0, None, "?")]
