@@ -178,8 +178,15 @@ def main_text(html: str | None) -> str:
         return "\n".join(text for text, _, _ in lines)
     region = max(enough)  # elements are numbered as they open, so this is the innermost
     path = next(around for _, _, around in lines if region in around)
-    region = next((n for n in path[: path.index(region) + 1] if page.names[n] in ("article", "main")), region)
-    return "\n".join(text for text, _, around in lines if region in around)
+    article = next((n for n in path[: path.index(region) + 1] if page.names[n] in ("article", "main")), None)
+    if article is not None:
+        return "\n".join(text for text, _, around in lines if article in around)
+    # The text may go on beside the region, in elements that are mostly dense too.
+    blocks: dict[tuple[int, ...], float] = {}
+    for weight, (text, _, around) in zip(content.tolist(), lines):
+        blocks[around] = blocks.get(around, 0.0) + weight - len(text) / 2
+    held_lines = [i for i, (_, _, around) in enumerate(lines) if region in around or blocks[around] >= 0]
+    return "\n".join(text for text, _, _ in lines[held_lines[0] : held_lines[-1] + 1])
 
 
 def extract_text(pages: DataFrame, columns: tuple[str, ...] = ("page_id", "url")) -> DataFrame:

@@ -22,6 +22,13 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<nav>Menu</nav>", "<p", "plain")][:3] == ["", "", ""]
 
 
+def test_text_beside_the_largest_element_belongs_to_it():
+    first, second = ["A long sentence of the story, one of many. " * n for n in (15, 5)]
+    menu = "<div>" + "".join(f"<li><a href='/{i}'>Page {i}</a></li>" for i in range(12)) + "</div>"
+    page = f"<body>{menu}<div><div>The title</div><div><p>{first}</p></div><div><p>{second}</p></div></div></body>"
+    assert main_text(page) == f"The title\n{first.strip()}\n{second.strip()}"
+
+
 def test_names_of_wrappers_do_not_hide_the_text():
     story = "A long sentence of the story, one of many. " * 9
     want, said = story.strip(), "<div id='comments'><article class='comment'><p>" + "A long comment by a reader. " * 40 + "</p></article></div>"
