@@ -20,9 +20,8 @@ from ridemart.llm.stored import stored
 from ridemart.llm.words import small_chunks, text_bytes
 
 FEATURES = 4096
-#: Most labelled documents of a language that centroids are fitted on, and the most languages.
+#: Most labelled documents of a language that centroids are fitted on.
 SAMPLE_PER_LANGUAGE = 500
-MOST_LANGUAGES = 200
 CENTROIDS = 4
 #: Below this share of the least similarity that a centroid's own documents have, a text is far from all.
 FAR = 0.5
@@ -98,14 +97,10 @@ def cluster(vectors: np.ndarray, k: int = CENTROIDS, rounds: int = 10) -> tuple[
 class LanguageModel:
     """Centroids of each language; without training documents every text is unknown."""
 
-    def __init__(self, idf: np.ndarray, sample: pd.DataFrame):
-        self.idf, self.languages, centroids, least = idf, [], [np.zeros((0, FEATURES), np.float32)], [np.zeros(0)]
-        for language, rows in sample.groupby("lang", sort=True):
-            found, radius = cluster(weighted(np.stack([np.frombuffer(x, np.int32) for x in rows["counts"]]), idf))
-            self.languages += [language] * len(found)
-            centroids.append(found)
-            least.append(radius)
-        self.centroids, self.least = np.concatenate(centroids).astype(np.float32), np.concatenate(least)
+    def __init__(self, idf: np.ndarray, centroids: pd.DataFrame):
+        centroids = centroids.sort_values(["lang", "place"])
+        self.idf, self.languages, self.least = idf, centroids["lang"].tolist(), centroids["least"].to_numpy(np.float64)
+        self.centroids = np.frombuffer(b"".join(centroids["centroid"]), np.float32).reshape(-1, FEATURES)
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Language, cosine and whether the text is far from every centroid."""
@@ -122,15 +117,14 @@ def fit(labelled: DataFrame) -> LanguageModel:
     """A model from doc_id, text and lang; rows without text or lang are left out.
 
     Trigram statistics cover all rows.  Centroids are fitted on at most
-    SAMPLE_PER_LANGUAGE documents of each of at most MOST_LANGUAGES languages, the most
-    frequent ones, chosen by a hash of doc_id.
+    SAMPLE_PER_LANGUAGE documents of each language, chosen by a hash of doc_id, and each
+    language in a task of its own.
     """
     labelled = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     n, held = _document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + held)).astype(np.float32) + 1
-    largest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).select("lang")
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").join(largest, "lang").withColumn("_place", place).filter(F.col("_place") <= SAMPLE_PER_LANGUAGE)
+    chosen = labelled.select("doc_id", "lang").withColumn("_place", place).filter(F.col("_place") <= SAMPLE_PER_LANGUAGE)
     chosen = stored(chosen.select("doc_id").distinct(), "sample")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,7 +133,13 @@ def fit(labelled: DataFrame) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array(counts, pa.binary())], ["lang", "counts"])
 
     sample = labelled.join(F.broadcast(chosen), "doc_id", "left_semi").select("lang", "text").mapInArrow(batches, "lang string, counts binary")
-    return LanguageModel(idf, sample.toPandas())
+
+    def centroids(rows: pd.DataFrame) -> pd.DataFrame:
+        counts = np.stack([np.frombuffer(x, np.int32) for x in sorted(rows["counts"])])
+        found, least = cluster(weighted(counts, idf))
+        return pd.DataFrame({"lang": rows["lang"].iloc[0], "place": range(len(found)), "centroid": [x.astype(np.float32).tobytes() for x in found], "least": least})
+
+    return LanguageModel(idf, sample.groupBy("lang").applyInPandas(centroids, "lang string, place int, centroid binary, least double").toPandas())
 
 
 def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:

@@ -185,3 +185,13 @@ def test_rare_lengths_and_languages_are_held_to_the_entropy_of_others(spark):
     good, junk = [("en", 2**13, 4.6, 1), ("de", 2**9, 4.4, 2), ("en", 2**7, 4.2, 3)], [("en", 2**14, 3.9, 4), ("fr", 2**9, 3.7, 5)]
     kept = quality.judge(measured(spark, rows + good + junk)).filter("kept")
     assert {tuple(r) for r in kept.select("lang", "n_tokens", "token_entropy").collect()} == {r[:3] for r in rows + good}
+
+
+def test_every_language_has_centroids(spark):
+    pick = random.Random(4)
+    words = {f"l{i}": ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(8)] for i in range(230)}
+    rows = [(3 * i + k, " ".join(pick.choices(held, k=40)), lang) for i, (lang, held) in enumerate(words.items()) for k in range(2)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(labelled)
+    assert set(model.languages) == set(words)
+    assert model.predict(pa.array([text for _, text, _ in rows]))[0] == [lang for _, _, lang in rows]
