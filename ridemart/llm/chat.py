@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-#: Turn numbers that one example spans; longer conversations give several examples.
+#: Turns that one example has of its own; longer conversations give several examples.
 TURNS_PER_PART = 512
+#: Turns before a later part that it shows again, besides all earlier ones of the system.
+TURNS_BEFORE = 16
 SYSTEM = "system"
 UNNAMED = "unknown"
 
@@ -18,14 +21,15 @@ UNNAMED = "unknown"
 MESSAGES = """transform(turns, t -> named_struct(
     'role', CASE t.speaker WHEN perspective THEN 'assistant' WHEN 'system' THEN 'system' ELSE 'user' END,
     'name', CASE WHEN t.speaker NOT IN (perspective, 'system') THEN t.speaker END,
-    'content', replace(t.content, '<|', '< |')))"""
+    'content', replace(t.content, '<|', '< |'),
+    'learned', t.speaker = perspective AND NOT t.earlier))"""
 HEADS = """transform(messages, m -> concat('<|', m.role, coalesce(concat(' name=', replace(m.name, '<|', '< |')), ''), '|>\n'))"""
 RENDERED = "array_join(zip_with(heads, messages, (h, m) -> concat(h, m.content, '<|end|>\n')), '')"
-# Character offsets of the assistant's words and their end mark.
+# Character offsets of the assistant's words and their end mark, without those of earlier parts.
 MASK = """aggregate(arrays_zip(heads, messages), named_struct('at', 0L, 'spans', cast(array() AS array<struct<start: bigint, end: bigint>>)),
     (s, x) -> named_struct(
         'at', s.at + char_length(x.heads) + char_length(x.messages.content) + 8,
-        'spans', IF(x.messages.role = 'assistant', concat(s.spans, array(named_struct(
+        'spans', IF(x.messages.learned, concat(s.spans, array(named_struct(
             'start', s.at + char_length(x.heads), 'end', s.at + char_length(x.heads) + char_length(x.messages.content) + 7))), s.spans)),
     s -> s.spans)"""
 
@@ -34,21 +38,29 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """One row per conversation part and participant: conv_id, part, perspective, n_turns, text, loss_spans.
 
     turns: conv_id, turn, role (the speaker) and text; other columns are ignored.  Repeated
-    rows count once.  Turns without a number end the first part, equal numbers in order of speaker
-    and text, and a null text is empty.  A null role is a user called `unknown`, who like
+    rows count once.  Turns without a number come last, equal numbers in order of speaker
+    and text, and a null text is empty.  A part has TURNS_PER_PART turns of its own, which
+    n_turns counts; a later part begins with the system's earlier turns and the
+    TURNS_BEFORE turns before it, which are not to be learned again.  A null role is a user called `unknown`, who like
     the system never becomes the assistant; a conversation of such turns alone gives no
     rows.  loss_spans: start and end of each stretch of text, in characters, that the model
     should learn to write.
     """
     speaker = F.coalesce("role", F.lit(UNNAMED)).alias("speaker")
     said = turns.select("conv_id", "turn", speaker, F.coalesce("text", F.lit("")).alias("content")).distinct()
-    part = F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(0)).cast("long")
-    turn = F.struct(F.col("turn").isNull().alias("last"), "turn", "speaker", "content")
-    parts = said.groupBy("conv_id", part.alias("part")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    conversation = Window.partitionBy("conv_id").orderBy(F.col("turn").isNull(), "turn", "speaker", "content")
+    place = F.row_number().over(conversation) - 1
+    count = F.count("*").over(Window.partitionBy("conv_id"))
+    own = F.floor(F.col("place") / TURNS_PER_PART)
+    last = F.floor((F.col("count") - 1) / TURNS_PER_PART)
+    shown_until = F.when(F.col("speaker") == SYSTEM, last).otherwise(F.least(last, F.floor((F.col("place") + TURNS_BEFORE) / TURNS_PER_PART)))
+    shown = said.withColumns({"place": place, "count": count}).select("*", own.alias("own"), F.explode(F.sequence(own, shown_until)).alias("part"))
+    turn = F.struct("place", "speaker", "content", (F.col("own") < F.col("part")).alias("earlier"))
+    parts = shown.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     people = said.filter(~F.col("speaker").isin(SYSTEM, UNNAMED)).select(F.col("conv_id").alias("_conv"), F.col("speaker").alias("perspective")).distinct()
     seen = parts.join(people, F.col("conv_id").eqNullSafe(F.col("_conv")))
     rendered = seen.withColumn("messages", F.expr(MESSAGES)).withColumn("heads", F.expr(HEADS))
-    return rendered.select("conv_id", "part", "perspective", F.size("turns").alias("n_turns"), F.expr(RENDERED).alias("text"), F.expr(MASK).alias("loss_spans"))
+    return rendered.select("conv_id", "part", "perspective", F.expr("size(filter(turns, t -> NOT t.earlier))").alias("n_turns"), F.expr(RENDERED).alias("text"), F.expr(MASK).alias("loss_spans"))
 
 
 def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:

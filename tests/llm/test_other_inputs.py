@@ -50,6 +50,18 @@ def test_every_participant_is_the_assistant_once(spark):
     assert learned == ["Hi<|end|>", "<|end|>"]
 
 
+def test_later_parts_of_a_chat_begin_with_what_came_before(spark):
+    # Made-up chat turns with sparse numbers.
+    rows = [(1, 0, "system", "Be kind.")] + [(1, 1000 * i, ("ann", "bob")[i % 2], f"turn {i}") for i in range(1, 600)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    got = {(r["part"], r["perspective"]): r for r in chat.rotate_perspectives(turns).collect()}
+    assert {k: r["n_turns"] for k, r in got.items()} == {(0, "ann"): 512, (0, "bob"): 512, (1, "ann"): 88, (1, "bob"): 88}
+    later = got[1, "ann"]["text"]
+    assert later.startswith("<|system|>\nBe kind.<|end|>\n<|assistant|>\nturn 496<|end|>\n<|user name=bob|>\nturn 497<|end|>\n")
+    learned = [r["text"][s["start"] : s["end"]] for k in ((0, "ann"), (1, "ann")) for r in [got[k]] for s in r["loss_spans"]]
+    assert learned == [f"turn {i}<|end|>" for i in range(2, 600, 2)]
+
+
 def test_near_duplicate_vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.standard_normal((60, 32))
