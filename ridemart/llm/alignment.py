@@ -30,11 +30,14 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 BLANK = "▁"
 #: Text whose documents look up the corpus-wide counts of their links together.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 #: UTF-8 bytes of the white space beyond ASCII.
 WIDE_BLANKS = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 #: Before a unit's links: the number of its text, tokens of both kinds, groups, and whether its bytes came back.
 HEADER = 5
+#: Units that the tokenizers get in one text, and that are aligned at a time.
+CHAINED = 256
+UNITS_AT_ONCE = 20_000
 MEASURES = "n_a long, n_b long, n_groups long, n_links long"
 
 
@@ -77,6 +80,7 @@ class Aligner:
                     self.joined[x, y] = True
         if self.joined[10].any() or self.joined[:, 10].any():
             raise ValueError("the piece model must read line breaks as single bytes")
+        self.a_size, self.b_size = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
         self.cache = _UnitCache(500_000)
 
     def _piece_bytes(self, i: int) -> bytes:
@@ -98,74 +102,94 @@ class Aligner:
             ends[last - 1] = False
         ends |= (ascii_letter[:-1] & sign[1:]) | (sign[:-1] & ascii_letter[1:])
         ends &= (before >= 32) & (before != 127)
-        cut = np.flatnonzero(ends & ~self.joined[before, after]) + 1
-        return np.union1d(cut, bounds[:-1])
-
-    def _cuts(self, begin: np.ndarray, end: np.ndarray, n_bytes: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """The last byte's end of each token: its span's end, or counted on from there inside a character."""
+        cut = np.append(False, ends & ~self.joined[before, after])
+        cut[bounds[:-1]] = True
+        return np.flatnonzero(cut)
+
+    def _chains(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Whether each unit can follow others of its kind in one text: a blank and then Latin letters or signs."""
+        second, last = data[np.minimum(start + 1, end - 1)], data[end - 1]
+        plain = (end > start + 1) & (data[start] == 32) & (second > 32) & (second < 127) & (last > 32)
+        latin = (data[end - 2] >= 0xC3) & (data[end - 2] <= 0xC9)  # a letter of two bytes
+        return plain & ((last < 127) | latin) & ~self.joined[last, 32]
+
+    @staticmethod
+    def _cuts(begin: np.ndarray, end: np.ndarray, size: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The byte after each token: its span's end, or counted on from the one before inside a character."""
         exact = np.append((begin[1:] >= end[:-1]) & (end[:-1] > begin[:-1]), True) | last
-        total = np.cumsum(n_bytes)
-        known = np.maximum.accumulate(np.where(exact, np.arange(len(end)), -1))
+        total = np.cumsum(size)
+        known = np.maximum.accumulate(np.where(exact, np.arange(len(size)), -1))
         return np.where(known >= 0, end[known] - total[known], 0) + total
 
-    def _align(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _tokens(self, texts: list[bytes]) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]:
+        """Which texts come back whole, and the ids and ends of both kinds of tokens in those, one after another."""
+        if not texts:
+            return np.zeros(0, bool), *[(np.zeros(0, np.int64), np.zeros(0, np.int64))] * 2
+        held = [t.decode() for t in texts]
+        # The model puts a blank before each text.  Where a text has none, a line break parts the two.
+        led = np.array([len(t) > 1 and t[0] == " " for t in held])
+        found = self.a.encode_batch(held, add_special_tokens=False)
+        protos = self.b.encode([t[1:] if x else "\n" + t for t, x in zip(held, led.tolist())], return_type="proto", num_threads=1)
+        n_a, n_b = (np.fromiter(map(len, x), np.int64, len(texts)) for x in (found, [x.pieces for x in protos]))
+        a = np.array([i for x in found for i in x.ids])
+        b, stop = np.array([(p.id, p.end) for x in protos for p in x.pieces]).T
+        begin = np.append(0, stop[:-1])
+        begin[np.cumsum(n_b)[:-1]] = 0
+        kept = np.ones(len(b), bool)
+        kept[np.add.outer((np.cumsum(n_b) - n_b)[~led], (0, 1))] = False
+        b, begin, stop, n_b = b[kept], begin[kept], stop[kept], n_b - 2 * ~led
+
+        raw = b"".join(texts)
+        if not raw == b"".join(map(self.a_bytes.__getitem__, a.tolist())) == b"".join(map(self.b_bytes.__getitem__, b.tolist())):
+            parts = [np.split(x, np.cumsum(n)[:-1]) for x, n in ((a, n_a), (b, n_b))]
+            whole = np.array([b"".join([self.a_bytes[i] for i in x]) == t == b"".join([self.b_bytes[i] for i in y]) for t, x, y in zip(texts, *parts)])
+            return whole, *self._tokens([t for t, ok in zip(texts, whole.tolist()) if ok])[1:]
+
+        base = np.cumsum(list(map(len, texts)), dtype=np.int64) - list(map(len, texts))
+        character = np.append(np.flatnonzero((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80), len(raw))
+        span = np.array([x for y in found for x in y.offsets]) + np.repeat(np.searchsorted(character, base), n_a)[:, None]
+
+        def last(sizes: np.ndarray) -> np.ndarray:
+            out = np.zeros(sizes.sum(), bool)
+            out[np.cumsum(sizes) - 1] = True
+            return out
+
+        end_a = self._cuts(character[span[:, 0]], character[span[:, 1]], self.a_size[a], last(n_a))
+        shift = np.repeat(base + np.where(led, 1, -1), n_b)
+        return np.ones(len(texts), bool), (a, end_a), (b, self._cuts(begin + shift, stop + shift, self.b_size[b], last(n_b)))
+
+    def _align(self, units: list[bytes], chains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """HEADER and links (A id, B id) of each unit, one after another, and how many numbers each has."""
-        texts = [u.decode() for u in units]
-        found_a = self.a.encode_batch(texts, add_special_tokens=False)
-        ids_a, spans = [x.ids for x in found_a], [x.offsets for x in found_a]
-        # The model puts a blank before each text.  Where the unit has none, a line break parts the two.
-        led = [len(t) > 1 and t[0] == " " for t in texts]
-        protos = self.b.encode([t[1:] if x else "\n" + t for t, x in zip(texts, led)], return_type="proto", num_threads=1)
-        pieces = [[(p.id, p.begin, p.end) for p in x.pieces][0 if y else 2 :] for x, y in zip(protos, led)]
-        ok = [
-            b"".join([self.a_bytes[i] for i in a]) == u and b"".join([self.b_bytes[i] for i, _, _ in b]) == u
-            for a, b, u in zip(ids_a, pieces, units)
-        ]
-        good = [i for i, x in enumerate(ok) if x]
+        chained, single = np.flatnonzero(chains), np.flatnonzero(~chains).tolist()
+        joined = [b"".join([units[i] for i in chained[k : k + CHAINED].tolist()]) for k in range(0, len(chained), CHAINED)]
+        whole, (a, end_a), (b, end_b) = self._tokens(joined + [units[i] for i in single])
+        if not whole[: len(joined)].all():  # a sign that the vocabulary does not give back
+            return self._align(units, np.zeros(len(units), bool))
+        good = np.append(chained, np.array(single, np.int64)[whole[len(joined) :]])
         size, numbers = np.full(len(units), HEADER), np.zeros((len(units), HEADER), np.int64)
-        numbers[:, 0] = len(self.cache.texts)
-        if not good:
-            self.cache.texts.append("")
-            return size, numbers.ravel()
-        data = np.frombuffer(b"".join([units[i] for i in good]), np.uint8)
-        ends = np.cumsum([len(units[i]) for i in good])
-        base = np.append(0, ends[:-1])
-        character = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-
-        n_a = np.array([len(ids_a[i]) for i in good])
-        a = np.array([x for i in good for x in ids_a[i]])
-        span = np.array([x for i in good for x in spans[i]])
-        span = character[span + np.repeat(np.searchsorted(character, base), n_a)[:, None]]
-        last = np.zeros(len(a), bool)
-        last[np.cumsum(n_a) - 1] = True
-        end_a = self._cuts(span[:, 0], span[:, 1], np.array([len(self.a_bytes[i]) for i in a.tolist()]), last)
-
-        n_b = np.array([len(pieces[i]) for i in good])
-        piece = np.array([x for i in good for x in pieces[i]])
-        b = piece[:, 0]
-        piece = piece + np.repeat(base + np.where(np.array(led)[good], 1, -1), n_b)[:, None]
-        last = np.zeros(len(b), bool)
-        last[np.cumsum(n_b) - 1] = True
-        end_b = self._cuts(piece[:, 1], piece[:, 2], np.array([len(self.b_bytes[i]) for i in b.tolist()]), last)
+        ends = np.cumsum([len(units[i]) for i in good.tolist()], dtype=np.int64)
+
+        def each(places: np.ndarray) -> np.ndarray:
+            return np.diff(np.searchsorted(places, ends, side="right"), prepend=0)
 
         # Between two neighbouring cuts of either kind lies one pair of overlapping tokens.
-        cuts = np.union1d(end_a, end_b)
-        links = np.column_stack((a[np.searchsorted(end_a, cuts)], b[np.searchsorted(end_b, cuts)]))
-        n_links = np.diff(np.searchsorted(cuts, ends, side="right"), prepend=0)
-        common = np.intersect1d(end_a, end_b)
-        n_groups = np.diff(np.searchsorted(common, ends, side="right"), prepend=0)
-        name_a, name_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        to_a, to_b = ([0, *np.searchsorted(x, common, side="right").tolist()] for x in (end_a, end_b))
-        groups = [f"{','.join(name_a[i:j])}|{','.join(name_b[k:m])}" for (i, j), (k, m) in zip(pairwise(to_a), pairwise(to_b))]
-        at = np.append(0, np.cumsum(n_groups)).tolist()
-        numbers[good] = np.column_stack((len(self.cache.texts) + np.arange(len(good)), n_a, n_b, n_groups, np.ones(len(good), np.int64)))
-        self.cache.texts += [";".join(groups[i:j]) for i, j in pairwise(at)]
+        cut_a, cut_b = (np.bincount(x, minlength=1).astype(bool) for x in (end_a, end_b))
+        cuts, common = np.flatnonzero(cut_a | cut_b), np.flatnonzero(cut_a & cut_b)
+        links = np.column_stack((a[np.searchsorted(end_a, cuts)], b[np.searchsorted(end_b, cuts)])) if len(cuts) else np.zeros((0, 2), np.int64)
+        n_links, n_groups = each(cuts), each(common)
+        joined_a, joined_b = (
+            pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(0, np.searchsorted(x, common, side="right")), pa.int32()), pa.array(ids).cast(pa.string())), ",")
+            for x, ids in ((end_a, a), (end_b, b))
+        )
+        groups = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_groups)), pa.int32()), pc.binary_join_element_wise(joined_a, joined_b, "|"))
+        texts = self.cache.texts
+        numbers[good] = np.column_stack((len(texts) + np.arange(len(good)), each(end_a), each(end_b), n_groups, np.ones(len(good), np.int64)))
+        texts += pc.binary_join(groups, ";").to_pylist()
         size[good] += 2 * n_links
         out = np.zeros(size.sum(), np.int64)
         first = np.cumsum(size) - size
         out[first[:, None] + np.arange(HEADER)] = numbers
-        held = np.repeat(first[good] + HEADER - 2 * (np.cumsum(n_links) - n_links), 2 * n_links) + np.arange(2 * len(links))
-        out[held] = links.ravel()
+        out[np.repeat(first[good] + HEADER - 2 * (np.cumsum(n_links) - n_links), 2 * n_links) + np.arange(2 * len(links))] = links.ravel()
         return size, out
 
     def align(self, column: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -179,7 +203,15 @@ class Aligner:
         end = np.append(start[1:], len(data))
         hashes = mix(range_hash(data.astype(np.uint64) + np.uint64(1), start, end, BYTE_BASE))
         raw = data.tobytes()
-        at, size, values = self.cache.lookup(hashes, lambda new: self._align([raw[i:j] for i, j in zip(start[new].tolist(), end[new].tolist())]))
+
+        def values_of(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            parts = []
+            for k in range(0, len(new), UNITS_AT_ONCE):
+                at = new[k : k + UNITS_AT_ONCE]
+                parts.append(self._align([raw[i:j] for i, j in zip(start[at].tolist(), end[at].tolist())], self._chains(data, start[at], end[at])))
+            return tuple(map(np.concatenate, zip(*parts)))
+
+        at, size, values = self.cache.lookup(hashes, values_of)
         first = np.searchsorted(start, bounds)
         header = values[at[:, None] + np.arange(HEADER)]
         whole = (np.diff(bounds) > 1) & (sums_by_row(header[:, 4] == 0, first) == 0)
