@@ -186,12 +186,12 @@ FEED_COLUMN_PROFILE_SQL = (
     f"count(*) FILTER (WHERE v IS NOT NULL AND NOT {q.blank('v')} AND bad) AS unparsed "
     "FROM l GROUP BY 1"
 )
-_FIELDS_SQL = (
+FIELDS_SQL = (
     "(length(regexp_replace(line, '\"[^\"]*(?:\"|$)', '', 'g')) - "
     "length(replace(regexp_replace(line, '\"[^\"]*(?:\"|$)', '', 'g'), ',', '')) + 1)"
 )
 LANDING_FILE_AUDIT_SQL = (
-    f"WITH l AS (SELECT file_name, line_no, line, CAST({_FIELDS_SQL} AS INTEGER) AS f FROM feed_lines), "
+    f"WITH l AS (SELECT file_name, line_no, line, CAST({FIELDS_SQL} AS INTEGER) AS f FROM feed_lines), "
     "h AS (SELECT file_name, f AS header_fields, "
     f"CASE WHEN starts_with(file_name, '{RIDES_PREFIX}') THEN line = '{RIDES_HEADER}' "
     f"WHEN starts_with(file_name, '{WEATHER_PREFIX}') THEN line = '{WEATHER_HEADER}' "
