@@ -2,9 +2,10 @@
 
 A document can only have a partner if it shares most of its shingles.  That is tested on
 the prefix of a global token order first, over all documents, and on all shingles of what
-is left.  Under each of several further orders, partners must then share a prefix token;
-documents stay together only where every order puts them together.  Inside these classes
-all shingle sets are compared exactly.
+is left.  Under each of several further orders, all of which begin with the rarest
+shingles, partners must then share a prefix token; documents stay together only where
+every order puts them together.  Inside these classes shingle sets are compared exactly: a
+large class with its most typical document first, then only what that leaves apart.
 """
 
 from __future__ import annotations
@@ -14,11 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ridemart.llm.blocks import block_pairs
 from ridemart.llm.components import connected_components
 from ridemart.llm.stored import stored
 from ridemart.llm.words import Words, mix, range_hash, small_chunks, sums_by_row, WORD_BASE
@@ -29,8 +29,6 @@ PERCENT = 80
 PREFIX = 0.25
 #: Orders after the first; each sorts the shingles by another hash.
 ORDERS = (1, 2)
-#: A shingle is common if over one in so many of all counted ones is it, so there are fewer than this.
-COMMON_ONE_IN = 1 << 20
 #: Sets that one task compares with each other, or with as many others.
 BLOCK = 512
 #: Tokens in at most so many of a task's sets are counted pair by pair.
@@ -92,44 +90,33 @@ def _all_tokens(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(batches, "doc_id long, tokens array<long>")
 
 
-def _token_uses(tokens: DataFrame, common_from: int) -> DataFrame:
-    """One row (owner, own) for each owner of tokens that no other has, and one (common, uses) for each common token.
-
-    A partner of the owner lacks all of its own tokens.  Common ones have common_from
-    owners or more.
-    """
-    uses = tokens.groupBy("token").agg(F.min("owner").alias("first"), F.max("owner").alias("last"), F.count("*").alias("n"))
-    alone, many = F.col("first") == F.col("last"), F.col("n") >= common_from
-    return uses.filter(alone | many).groupBy(F.when(~many, F.col("first")).alias("owner"), F.when(many, F.col("token")).alias("common")).agg(F.count("*").alias("own"), F.max("n").alias("uses"))
+def _own_tokens(tokens: DataFrame) -> DataFrame:
+    """(owner, own): how many tokens no other document has.  A partner lacks all of them."""
+    uses = tokens.groupBy("token").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+    return uses.filter("owner = last").groupBy("owner").agg(F.count("*").alias("own"))
 
 
 def _may_have_partner() -> Column:
     return 100 * (F.col("n_shingles") - F.coalesce("own", F.lit(0))) >= PERCENT * F.col("n_shingles")
 
 
-def _prefixes(held: DataFrame, common: DataFrame) -> DataFrame:
-    """(order, doc_id, token): each document's prefix under every order.
+def _prefixes(held: DataFrame) -> DataFrame:
+    """(doc_id, token, shared, in_1, in_2, ...): the tokens in each document's prefix under some order.
 
-    All orders begin with the shingles that are not common and end with the most common.
+    Every order sorts shingles by how many documents have them, rarest first, and equally
+    rare ones by another hash.  Shingles of one document come first and link nothing, so
+    they only count.  shared: how many other documents have a shingle of this one, on average.
     """
-    known = common.toPandas().sort_values("common")  # fewer than COMMON_ONE_IN
-    hot, level = (np.append(x, 0) for x in (known["common"].to_numpy(np.int64), np.log2(known["uses"].to_numpy(float)).astype(np.int8) + 1))
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in rows:
-            lists = part.column("tokens")
-            size = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-            tokens = lists.flatten().to_numpy()
-            row = np.repeat(np.arange(len(size)), size)
-            at = np.searchsorted(hot[:-1], tokens)
-            late = np.where(hot[at] == tokens, level[at], 0)
-            rank = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)
-            short = rank < (size - -(-PERCENT * size // 100) + 1)[row]
-            for order in ORDERS:
-                taken = np.lexsort((mix(tokens.view(np.uint64) + np.uint64(order << 32)), late, row))[short]
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(taken), order)), part.column("doc_id").take(pa.array(row[taken])), pa.array(tokens[taken])], ["order", "doc_id", "token"])
-
-    return held.select("doc_id", "tokens").mapInArrow(batches, "order long, doc_id long, token long")
+    # No document has a token twice, so none is a large part of the rows.
+    rows = held.select("doc_id", "n_shingles", F.explode("tokens").alias("token")).repartition("token")
+    counted = rows.join(rows.groupBy("token").agg(F.count("*").alias("uses")).filter("uses > 1"), "token")
+    own = Window.partitionBy("doc_id")
+    length = F.col("n_shingles") - F.ceil(F.col("n_shingles") * PERCENT / 100) + 1
+    spare = length - (F.col("n_shingles") - F.count("*").over(own))
+    placed = counted.withColumns({"spare": spare, "shared": F.sum("uses").over(own) / F.col("n_shingles")})
+    inside = [F.row_number().over(own.orderBy("uses", F.xxhash64("token", F.lit(order)))) <= F.col("spare") for order in ORDERS]
+    placed = placed.withColumns({f"in_{order}": x for order, x in zip(ORDERS, inside)})
+    return placed.filter(" OR ".join(f"in_{order}" for order in ORDERS)).select("doc_id", "token", "shared", *(f"in_{order}" for order in ORDERS))
 
 
 def _refined(classes: DataFrame, tokens: DataFrame) -> DataFrame:
@@ -186,9 +173,36 @@ def linked_sets(ids: np.ndarray, lists: list[np.ndarray], split: int) -> np.ndar
         label = lower
 
 
-def _links(held: DataFrame, classes: DataFrame) -> DataFrame:
+def _near_typical(held: DataFrame, block: int) -> DataFrame:
+    """(class, doc_id, typical, near): each document of a large class, and whether it links to the typical one."""
+    typical = held.groupBy("class").agg(F.count("*").alias("n"), F.max_by("doc_id", F.struct("shared", "doc_id")).alias("typical")).filter(F.col("n") > block)
+    typical = typical.join(held.select(F.col("doc_id").alias("typical"), F.col("tokens").alias("others")), "typical").select("class", "typical", "others")
+    both = F.size(F.array_intersect("tokens", "others"))
+    near = 100 * both >= PERCENT * (F.size("tokens") + F.size("others") - both)
+    return held.join(typical, "class").select("class", "doc_id", "typical", near.alias("near"))
+
+
+def _dealt(classes: DataFrame, near: DataFrame, block: int) -> DataFrame:
+    """(class, doc_id, block, pair): documents once for each pair of blocks that has links to look for.
+
+    Documents near the typical one are in one component already, so their blocks only meet
+    those of the others, and these also each other.
+    """
+    is_near = F.coalesce("near", F.lit(False))
+    known = classes.select("class", "doc_id").join(near.select("doc_id", "near"), "doc_id", "left").withColumn("near", is_near)
+    sizes = known.groupBy("class").agg(*(F.ceil(F.count_if(x) / block).cast("int").alias(n) for n, x in (("first", F.col("near")), ("rest", ~F.col("near")))), F.count("*").alias("n"))
+    sizes = sizes.filter("rest > 0 AND n > 1").drop("n")
+    hashed = F.xxhash64("doc_id")
+    own = F.when(F.col("near"), F.pmod(hashed, "first")).otherwise(F.col("first") + F.pmod(hashed, "rest")).cast("int")
+    begin = F.when(F.col("near"), F.col("first")).otherwise(0)
+    others = F.transform(F.sequence(begin, F.col("first") + F.col("rest") - 1), lambda j: F.struct(F.least("block", j).alias("i"), F.greatest("block", j).alias("j")))
+    return known.join(sizes, "class").withColumn("block", own).select("class", "doc_id", "block", F.explode(others).alias("pair"))
+
+
+def _links(held: DataFrame, block: int) -> DataFrame:
     """Links (doc_id, other) that connect what exact comparison connects in each class."""
-    dealt = block_pairs(classes, ["class"], "doc_id", BLOCK).join(held, "doc_id").repartition("class", "pair")
+    near = stored(_near_typical(held, block), "near-typical")
+    dealt = _dealt(held, near, block).join(held.select("doc_id", "tokens"), "doc_id").repartition("class", "pair")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("block", kind="stable")
@@ -196,33 +210,40 @@ def _links(held: DataFrame, classes: DataFrame) -> DataFrame:
         label = linked_sets(ids, list(rows["tokens"]), int((rows["block"] == rows["block"].iloc[0]).sum()) % len(rows))
         return pd.DataFrame({"doc_id": ids, "other": label})[label != ids]
 
-    return dealt.groupBy("class", "pair").applyInPandas(compare, "doc_id long, other long")
+    return dealt.groupBy("class", "pair").applyInPandas(compare, "doc_id long, other long").union(near.filter("near").select("doc_id", "typical"))
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, block: int = BLOCK) -> DataFrame:
     """doc_id, n_shingles and component_id of each row of docs (doc_id long, text).
 
     Texts link when their sets of lower-cased (A-Z) five-word shingles have a Jaccard
     similarity of 0.8 or more; component_id is the smallest doc_id reachable by links.
     Null and empty texts have no shingles and link with nothing.  Equal sets are compared
-    once, so copies cost nothing; repeated rows are kept and share a component.
+    once, so copies cost nothing; repeated rows are kept and share a component.  The
+    shingles of one text must fit into a task's memory.  block: sets that one task
+    compares with each other.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sets = stored(_all_sets(docs), "sets")
     names = ["n_shingles", "set_a", "set_b"]
     distinct = stored(sets.filter("n_shingles > 0").groupBy(names).agg(F.min("doc_id").alias("first")), "distinct")
-    own = _token_uses(_prefix_tokens(docs), 1 << 62)
-    left = distinct.join(own, F.col("first") == F.col("owner"), "left").filter(_may_have_partner())
-    left = stored(left.select(F.col("first").alias("doc_id"), "n_shingles"), "left")
+
+    def with_partner(found: DataFrame, tokens: DataFrame) -> DataFrame:
+        kept = found.join(_own_tokens(tokens), F.col("doc_id") == F.col("owner"), "left").filter(_may_have_partner())
+        return stored(kept.select("doc_id", "n_shingles"), "left")
+
+    left = with_partner(distinct.select(F.col("first").alias("doc_id"), "n_shingles"), _prefix_tokens(docs))
     texts = docs.join(left.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     held = stored(_all_tokens(texts), "held")
-    total = left.agg(F.sum("n_shingles")).first()[0] or 0
-    uses = stored(_token_uses(held.select(F.explode("tokens").alias("token"), F.col("doc_id").alias("owner")), total // COMMON_ONE_IN + 2), "uses")
-    classes = left.join(uses.filter("owner IS NOT NULL"), F.col("doc_id") == F.col("owner"), "left").filter(_may_have_partner()).select("doc_id", F.lit(0).alias("class"))
-    tokens = stored(_prefixes(held.join(classes, "doc_id", "left_semi"), uses.filter("common IS NOT NULL").select("common", "uses")), "prefixes")
+    left = with_partner(left, held.select(F.explode("tokens").alias("token"), F.col("doc_id").alias("owner")))
+    held = stored(held.join(left, "doc_id"), "held")
+    tokens = stored(_prefixes(held), "prefixes")
+    classes = tokens.groupBy("doc_id").agg(F.max("shared").alias("shared"), F.lit(0).alias("class"))
+    shared = classes.select("doc_id", "shared")
     for order in ORDERS:
-        classes = _refined(classes, tokens.filter(F.col("order") == order))
-    found = connected_components(_links(held, classes)).toDF("first", "component")
+        classes = _refined(classes.select("doc_id", "class"), tokens.filter(f"in_{order}").select("doc_id", "token"))
+    held = stored(held.join(classes, "doc_id").join(shared, "doc_id").select("class", "doc_id", "shared", "tokens"), "classes")
+    found = connected_components(_links(held, block)).toDF("first", "component")
     owner = distinct.join(found, "first", "left").select(*names, F.coalesce("component", "first").alias("component"))
     return sets.join(owner, names, "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

@@ -107,7 +107,11 @@ def test_near_duplicates_equal_all_pairs(documents, plain, empty):
                     group[a] = min(group[a], group[b])
     assert len(set(group.values())) < len(group) - 10
     got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_duplicates(documents).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in sets.items()}
+    want = {i: (len(s), group[i]) for i, s in sets.items()}
+    assert got == want
+    # Classes of more than two sets then have a typical one, and several blocks.
+    for block in (1, 2):
+        assert {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in jaccard_join.near_duplicates(documents, block).collect()} == want
     assert jaccard_join.near_duplicates(empty).count() == 0
 
 
