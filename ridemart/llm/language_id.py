@@ -30,17 +30,19 @@ ROWS = 512
 
 
 def trigram_counts(column: pa.Array) -> np.ndarray:
-    """How often each text holds each hashed trigram; digits, signs and blanks all read as a blank."""
+    """How often each text, between two blanks, holds each hashed trigram; digits, signs and blanks all read as a blank."""
     data, bounds = text_bytes(column)
     low = data | 32
     letters = np.where(((low >= 97) & (low <= 122)) | (data >= 128), np.where(data < 128, low, data), 32)
-    held = np.concatenate(([32], letters, [32, 32])).astype(np.uint32)
-    code = held[:-2] | held[1:-1] << 8 | held[2:] << 16
-    code = (code * np.uint32(0x9E3779B1)) >> np.uint32(20)
     row = np.repeat(np.arange(len(column)), np.diff(bounds))
-    blank = (letters == 32) & (held[2:-1] == 32)
-    keep = ~blank
-    counts = np.bincount(row[keep] * FEATURES + code[: len(row)][keep], minlength=len(column) * FEATURES)
+    at = np.arange(len(data)) + row  # where each text's trigrams begin, the first with the blank before it
+    held = np.full(len(data) + len(column) + 2, 32, np.uint32)
+    held[at + 1] = letters
+    at = at[(held[at] != 32) | (held[at + 1] != 32)]
+    code = held[at] | held[at + 1] << 8 | held[at + 2] << 16
+    code = (code * np.uint32(0x9E3779B1)) >> np.uint32(20)
+    row = np.searchsorted(bounds[1:] + np.arange(len(column)), at, side="right")
+    counts = np.bincount(row * FEATURES + code, minlength=len(column) * FEATURES)
     return counts.reshape(len(column), FEATURES)
 
 
@@ -113,19 +115,33 @@ class LanguageModel:
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist())], score, score < FAR * self.least[best]
 
 
+def sample_ids(labelled: DataFrame, most: int = SAMPLE_PER_LANGUAGE) -> DataFrame:
+    """doc_id of at most `most` documents of each language, the same in every run.
+
+    Documents whose hash lies below a threshold are taken, which is set so that hardly more
+    than enough remain; only these are ranked.
+    """
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("n")).withColumnRenamed("lang", "_lang")
+    place = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / F.lit(float(1 << 53))
+    enough = most + 6 * most**0.5 + 6
+    near = labelled.select("doc_id", "lang").join(stored(sizes, "languages"), F.col("lang") == F.col("_lang")).filter(place * F.col("n") <= enough)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    return near.withColumn("_place", rank).filter(F.col("_place") <= most).select("doc_id").distinct()
+
+
 def fit(labelled: DataFrame) -> LanguageModel:
     """A model from doc_id, text and lang; rows without text or lang are left out.
 
     Trigram statistics cover all rows.  Centroids are fitted on at most
     SAMPLE_PER_LANGUAGE documents of each language, chosen by a hash of doc_id, and each
-    language in a task of its own.
+    language in a task of its own.  Repeated rows count as documents of their own; rows
+    without a doc_id are in the statistics alone.  An empty table gives a model that
+    knows no language.
     """
     labelled = labelled.filter("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "text", "lang")
     n, held = _document_frequencies(labelled)
     idf = np.log((1 + n) / (1 + held)).astype(np.float32) + 1
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = labelled.select("doc_id", "lang").withColumn("_place", place).filter(F.col("_place") <= SAMPLE_PER_LANGUAGE)
-    chosen = stored(chosen.select("doc_id").distinct(), "sample")
+    chosen = stored(sample_ids(labelled), "sample")
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _parts(rows):
@@ -145,7 +161,8 @@ def fit(labelled: DataFrame) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel, columns: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """The named columns of docs, lang_pred, score (the cosine) and far_from_all.
 
-    A text that is null or has no letter is `und` with score 0.
+    A text that is null or has no letter is `und` with score 0.  Every text is read whole
+    and by itself, so its result does not depend on other rows.
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemart.llm.stored import stored
-from ridemart.llm.word_cache import WordCache, gather
+from ridemart.llm.word_cache import WordCache, gather, latest
 from ridemart.llm.words import Words, small_chunks, sums_by_row
 
 TOKENIZER = "word_bpe_49k.json"
@@ -57,16 +57,11 @@ class WordEncoder:
         return gather(first, size, values), np.append(0, np.cumsum(sums_by_row(size, words.first)))
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokenizer_file: str) -> WordEncoder:
-    return WordEncoder(tokenizer_file)
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, separator: int = SEPARATOR) -> DataFrame:
     """doc_id and PIECES: each text's ids and a separator, cut only where longer than capacity."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_file)
+        encoder = latest(WordEncoder, tokenizer_file)
         for part in small_chunks(rows, "text"):
             ids, bounds = encoder.encode(part.column("text"))
             total = np.diff(bounds) + 1

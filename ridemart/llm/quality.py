@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ridemart.llm.stored import stored
-from ridemart.llm.word_cache import WordCache, gather
+from ridemart.llm.word_cache import WordCache, gather, latest, release
 from ridemart.llm.words import BYTE_BASE, WORD_BASE, Words, mix, range_hash, small_chunks, sums_by_row
 
 MODEL = "piece_bpe_32k.model"
@@ -120,11 +119,6 @@ class Fertility:
         return n_tokens, n_bytes, np.log(total) - p / total
 
 
-@lru_cache(maxsize=2)
-def _fertility(model_file: str) -> Fertility:
-    return Fertility(model_file)
-
-
 def measure_batch(text: pa.Array, model_file: str) -> list[pa.Array]:
     """The columns of MEASURES and WORDS_HASH for a column of texts."""
     words = Words(text)
@@ -134,7 +128,7 @@ def measure_batch(text: pa.Array, model_file: str) -> list[pa.Array]:
     symbols = sums_by_row(np.isin(data, np.frombuffer(SYMBOLS, np.uint8)), words.bounds)
     repeats = repeated_words(words)
     failed = (words.count < 50) | (100 * repeats > 50 * words.count)
-    n_tokens, n_bytes, entropy = _fertility(model_file).measure(words)
+    n_tokens, n_bytes, entropy = latest(Fertility, model_file).measure(words)
     total = np.maximum(n_tokens, 1)
     script = _script_of_bytes(data, words.bounds)
     return [
@@ -159,6 +153,7 @@ def measure(docs: DataFrame, model_file: str, columns: list[str]) -> DataFrame:
         for part in small_chunks(rows, "text"):
             measured = measure_batch(part.column("text"), model_file)
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in columns), *measured], [*columns, *names])
+        release()
 
     read = docs.select(*(F.col(f"`{c}`") for c in dict.fromkeys([*columns, "text"])))
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
@@ -258,12 +253,15 @@ def quality_rules(docs: DataFrame, model_file: str, columns: tuple[str, ...] = (
 
 def keep_good(docs: DataFrame, model_file: str) -> DataFrame:
     """The rows of docs, with all their columns, that quality_rules keeps."""
-    rows = docs.select(F.struct("*").alias("_document"), "text", "lang")
-    kept = quality_rules(rows, model_file, ("_document", "lang")).filter("kept")
-    return kept.select("_document.*")
+    others = [c for c in docs.columns if c not in ("text", "lang")]
+    rows = docs.select("text", "lang", F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("_others"))
+    kept = quality_rules(rows, model_file, ("text", "lang", "_others")).filter("kept")
+    return kept.select(*(c if c in ("text", "lang") else F.col(f"_others.`{c}`") for c in docs.columns))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quality measures and verdict of every document."""
+    """Verdict of every document, the counts behind the base rules first, then lang and the tokenizer's measures."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return quality_rules(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    rules = quality_rules(docs, os.path.join(os.environ["TOKENIZER_DIR"], MODEL))
+    base = MEASURE_NAMES.index("base_failed") + 1
+    return rules.select("doc_id", *MEASURE_NAMES[:base], "kept", "lang", *MEASURE_NAMES[base:])

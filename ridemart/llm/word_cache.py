@@ -3,9 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
 import numpy as np
 
+_latest: dict[tuple, Any] = {}
+
+
+def latest(make: Callable[..., Any], *args: Any) -> Any:
+    """make(*args), kept in this process until another object is asked for.
+
+    Spark gives a Python process to one task after another, also of other stages.  Their
+    tokenizers and caches are large, so only the last one stays.
+    """
+    if (make, args) not in _latest:
+        _latest.clear()
+        _latest[make, args] = make(*args)
+    return _latest[make, args]
+
+
+def release() -> None:
+    """Forget what latest() keeps, after a task whose stage is followed by others that need the memory."""
+    _latest.clear()
+
 
 class WordCache:
     """Remembers a list of integers, such as token ids, for each word.

@@ -173,6 +173,25 @@ def test_language_of_held_out_texts(spark, empty):
     assert [(r["lang_pred"], r["score"]) for r in unknown] == [("und", 0.0)] * 3
 
 
+def test_trigrams_of_a_text_do_not_depend_on_others(documents):
+    held = pa.array([*texts(), "a", "", None, "ab", "x y"])
+    together = language_id.trigram_counts(held)
+    for i in range(len(held)):
+        assert (language_id.trigram_counts(held.slice(i, 1))[0] == together[i]).all()
+
+    def codes(text):
+        padded = f" {text} ".encode()
+        return {(int.from_bytes(padded[k : k + 3], "little") * 0x9E3779B1 & 0xFFFFFFFF) >> 20 for k in range(len(text))}
+
+    assert set(np.flatnonzero(together[-2])) == codes("ab") and set(np.flatnonzero(together[-5])) == codes("a")
+
+
+def test_the_language_sample_is_bounded_and_repeatable(spark):
+    rows = spark.range(20_000).selectExpr("id AS doc_id", "'t' AS text", "IF(id % 100 = 0, 'rare', 'often') AS lang")
+    one, two = ({r[0] for r in language_id.sample_ids(x, 150).collect()} for x in (rows, rows.repartition(7)))
+    assert one == two and len(one) == 300 and sum(i % 100 == 0 for i in one) == 150
+
+
 def measured(spark, rows):
     """Made-up measures of sound texts, from language, tokens, entropy and words_hash."""
     same = {"base_failed": False, "script": "latin", "chars_per_token": 3.0, "byte_share": 0.0}
