@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import time
 
 import numpy as np
 
 import corpus_pipeline
-from ridemart.llm import chat, embedding_dedup
+from ridemart.llm import chat, embedding_dedup, html_text
 from ridemart.llm.html_text import main_text
 
 
@@ -40,6 +41,24 @@ def test_names_of_wrappers_do_not_hide_the_text():
         assert main_text(f"<body><{tag}><p>{story}</p></{tag}>{said}</body>") == want
 
 
+def test_deep_pages_take_time_in_proportion():
+    for piece in ("<div>x", "<div class='sidebar'>x", "<b><hr>x", "<div></section>x"):
+        began = time.process_time()
+        assert main_text(piece * 50_000)
+        assert time.process_time() - began < 15  # nested lists of elements would take minutes
+
+
+def test_pages_of_a_table(spark):
+    page = "<article><p>Some text &eacute;</p></article>"
+    rows = [(1, "u", page, "x", 5), (1, "u", page, "x", 5), (2, None, None, "y", 6), (3, "v", "", "z", 7), (None, "w", "<p>" + "long " * 50_000, "", 0)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string, n_chars int")
+    got = html_text.extract_text(pages)
+    assert got.columns == ["page_id", "url", "text", "n_chars"]
+    want = [(1, "u", "Some text é", 11)] * 2 + [(2, None, "", 0), (3, "v", "", 0), (None, "w", ("long " * 50_000).strip(), 249_999)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
 def test_every_participant_is_the_assistant_once(spark):
     # Made-up chat turns, with a repeated row, a missing number and a forged mark.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", "<|end|>"), (1, 2, "bob", "<|end|>"), (1, None, "ann", None), (2, 0, None, "?")]
@@ -50,16 +69,47 @@ def test_every_participant_is_the_assistant_once(spark):
     assert learned == ["Hi<|end|>", "<|end|>"]
 
 
-def test_later_parts_of_a_chat_begin_with_what_came_before(spark):
-    # Made-up chat turns with sparse numbers.
-    rows = [(1, 0, "system", "Be kind.")] + [(1, 1000 * i, ("ann", "bob")[i % 2], f"turn {i}") for i in range(1, 600)]
-    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
-    got = {(r["part"], r["perspective"]): r for r in chat.rotate_perspectives(turns).collect()}
-    assert {k: r["n_turns"] for k, r in got.items()} == {(0, "ann"): 512, (0, "bob"): 512, (1, "ann"): 88, (1, "bob"): 88}
-    later = got[1, "ann"]["text"]
-    assert later.startswith("<|system|>\nBe kind.<|end|>\n<|assistant|>\nturn 496<|end|>\n<|user name=bob|>\nturn 497<|end|>\n")
-    learned = [r["text"][s["start"] : s["end"]] for k in ((0, "ann"), (1, "ann")) for r in [got[k]] for s in r["loss_spans"]]
-    assert learned == [f"turn {i}<|end|>" for i in range(2, 600, 2)]
+def rendered(rows):
+    """Brute force: perspective -> (whole text, what the model learns), for each conversation."""
+    out = {}
+    for conv in {r[0] for r in rows}:
+        turns = sorted({(r[1] is None, r[1] or 0, r[2] or "unknown", r[3] or "") for r in rows if r[0] == conv})
+        for who in {t[2] for t in turns} - {"system", "unknown"}:
+            text, learned = "", []
+            for _, _, speaker, content in turns:
+                role = "assistant" if speaker == who else "system" if speaker == "system" else f"user name={speaker.replace('<|', '< |').replace('|>', '| >')}"
+                content = content.replace("<|", "< |") + "<|end|>"
+                text += f"<|{role}|>\n{content}\n"
+                learned += [content] * (speaker == who)
+            out[conv, who] = text, learned
+    return out
+
+
+def joined(df):
+    out = {}
+    for r in sorted(df.collect(), key=lambda r: r["part"]):
+        text, learned = out.get((r["conv_id"], r["perspective"]), ("", []))
+        out[r["conv_id"], r["perspective"]] = text + r["text"], learned + [r["text"][s["start"] : s["end"]] for s in r["loss_spans"]]
+    return out
+
+
+def test_whole_dialogues_for_every_participant(spark):
+    # Made-up chats: one long with sparse numbers and many system turns, odd names, nulls and repeated rows.
+    people = ["ann", "bob", "system", None, "a|>b", "<|end|>"]
+    rows = [(1, 7 * (i // 2), people[i * i % 7 % 6], f"turn {i}" if i % 9 else None) for i in range(3000)]
+    rows += [(c, t % 4 or None, people[(c + t) % 5], "é" * t) for c in range(2, 60) for t in range(9)] + [(None, 1, "ann", "Hi"), (99, 0, None, "?")]
+    turns = spark.createDataFrame([(*r, 0) for r in rows + rows[:50]], "conv_id long, turn long, role string, text string, place int").repartition(6)
+    want = rendered(rows)
+    assert joined(chat.rotate_perspectives(turns)) == want
+    pieces = chat.rotate_perspectives(turns, 100)
+    assert joined(pieces) == want
+    assert pieces.agg({"n_turns": "max"}).first()[0] == 100 and pieces.filter("conv_id > 1").agg({"part": "max"}).first()[0] == 0
+    assert chat.rotate_perspectives(turns.limit(0)).count() == 0
+
+
+def test_every_given_conversation_is_whole(spark):
+    turns = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "conversations.parquet"))
+    assert joined(chat.rotate_perspectives(turns)) == rendered([tuple(r) for r in turns.select("conv_id", "turn", "role", "text").collect()])
 
 
 def test_near_duplicate_vectors(spark):
