@@ -1,10 +1,13 @@
 """Near-duplicate vectors by cosine, found through binary codes of randomly rotated vectors.
 
-A rotated vector's signs are its code.  Stored beside the code is how well the code
-matches its vector; dividing by that makes the product of a code and another vector an
-unbiased estimate of the cosine, with a known spread.  Only pairs whose confidence
-interval reaches the threshold are computed exactly.  Candidates share all code bits of
-one of several tables, of which there are enough to miss one linked pair in a thousand.
+The signs of a vector in rotated coordinates are its code.  Stored beside the code is how
+well it matches the vector; dividing by that makes the product of a code and another
+vector an unbiased estimate of the cosine, with a known spread.  Candidates share all bits
+of one of several keys, of which there are enough to miss one linked pair in a thousand.
+They are compared by their codes and a coarse copy of a byte per coordinate.  The vectors
+themselves only travel where the confidence interval of some pair reaches the threshold.
+
+Equal vectors are merged first and weigh as many as they are.
 """
 
 from __future__ import annotations
@@ -28,6 +31,8 @@ COSINE = 0.95
 BUCKET = 256
 MISSED = 0.001
 BLOCK = 512
+#: Rotations whose signs make a vector's code.
+TURNS = 2
 #: Half the confidence interval, in standard deviations of an estimate.
 SPREAD = 5.0
 MOST_BITS = 40
@@ -51,27 +56,37 @@ def table_keys(unit: np.ndarray, bits: int, tables: int) -> np.ndarray:
     """One key per vector and table: the signs of `bits` rotated coordinates, and the dimension."""
     dims = unit.shape[1]
     turns = -(-bits * tables // dims)
-    signs = np.hstack([unit @ rotation(dims, 1 + t) for t in range(turns)])[:, : bits * tables] > 0
+    signs = np.hstack([unit @ rotation(dims, TURNS + t) for t in range(turns)])[:, : bits * tables] > 0
     return signs.reshape(len(unit), tables, bits) @ (1 << np.arange(bits)) + (dims << MOST_BITS)
 
 
-def close_pairs(left: np.ndarray, right: np.ndarray, cosine: float = COSINE) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (i, j) of rows of two sets of unit vectors whose cosine is at least `cosine`."""
-    dims = left.shape[1]
-    turn = rotation(dims, 0)
-    query, kept = left @ turn, right @ turn
-    code = np.where(kept > 0, 1.0, -1.0) / math.sqrt(dims)
-    match = (code * kept).sum(axis=1)  # the stored correction factor
-    estimate = (query @ code.T) / match
-    bound = SPREAD * np.sqrt(np.maximum(1 - match**2, 0)) / match / math.sqrt(max(dims - 1, 1))
-    i, j = np.nonzero(estimate + bound >= cosine)
-    near = np.concatenate([np.einsum("ij,ij->i", left[i[k : k + 100_000]], right[j[k : k + 100_000]]) for k in range(0, len(i) or 1, 100_000)])
-    near = near >= cosine
-    return i[near], j[near]
+def encoded(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Code, correction factor, coarse copy, its scale and its distance from the vector, for unit vectors."""
+    dims = unit.shape[1]
+    turned = np.hstack([unit @ rotation(dims, t) for t in range(TURNS)])
+    factor = np.abs(turned).sum(axis=1) / math.sqrt(dims) / TURNS
+    scale = np.abs(unit).max(axis=1) / 127
+    coarse = np.round(unit / scale[:, None]).astype(np.int8)
+    return np.packbits(turned > 0, axis=1), factor, coarse, scale, np.linalg.norm(unit - coarse * scale[:, None], axis=1)
+
+
+def undecided(left: tuple[np.ndarray, ...], right: tuple[np.ndarray, ...], cosine: float = COSINE) -> np.ndarray:
+    """Whether the cosine of each two vectors of two sets may reach `cosine`, from what encoded() gives."""
+    _, _, coarse, scale, slack = left
+    code, factor, *_ = right
+    dims = coarse.shape[1]
+    signs = np.unpackbits(code, axis=1, count=TURNS * dims).astype(np.float32) * 2 - 1
+    query = coarse * scale[:, None]
+    turned = np.hstack([query @ rotation(dims, t) for t in range(TURNS)]).astype(np.float32)
+    estimate = turned @ signs.T / (math.sqrt(dims) * TURNS * factor)
+    spread = np.sqrt(np.maximum(1 - factor**2, 0) / (TURNS * max(dims - 1, 1)))
+    return estimate + (SPREAD * spread + slack[:, None]) / factor + 1e-5 >= cosine
 
 
 def _keyed(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
-    """(vec_id, unit, keys) of every vector that has a direction."""
+    """vectors that have a direction, with their keys, what encoded() gives, and the unit vector."""
+    kept = ["vec_id", "weight", "same_a", "same_b"]
+    names = [*kept, "keys", "code", "factor", "coarse", "scale", "slack", "unit"]
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in rows:
@@ -86,27 +101,48 @@ def _keyed(vectors: DataFrame, bits: int, tables: int) -> DataFrame:
                 good = np.isfinite(top) & (top > 0)
                 at, unit = at[good], unit[good] / top[good][:, None]
                 unit /= np.linalg.norm(unit, axis=1)[:, None]
-                ends = (np.arange(len(at) + 1) * k for k in (dims, tables))
-                made = (pa.ListArray.from_arrays(pa.array(e, pa.int32()), pa.array(v.ravel())) for e, v in zip(ends, (unit, table_keys(unit, bits, tables))))
-                yield pa.RecordBatch.from_arrays([part.column("vec_id").take(pa.array(at)), *made], ["vec_id", "unit", "keys"])
+                code, factor, coarse, scale, slack = encoded(unit)
+                keys, units = (pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * v.shape[1], pa.int32()), pa.array(v.ravel())) for v in (table_keys(unit, bits, tables), unit))
+                packed = [pa.array([x.tobytes() for x in v], pa.binary()) for v in (code, coarse)]
+                made = [keys, packed[0], pa.array(factor), packed[1], pa.array(scale), pa.array(slack), units]
+                yield pa.RecordBatch.from_arrays([*(part.column(c).take(pa.array(at)) for c in kept), *made], names)
+
+    schema = "vec_id long, weight long, same_a long, same_b long, keys array<long>, code binary, factor double, coarse binary, scale double, slack double, unit array<double>"
+    return vectors.mapInArrow(batches, schema)
+
+
+PAIR = ["table", "key", "i", "j"]
+
+
+def _sides(rows: pd.DataFrame) -> tuple[pd.DataFrame, int]:
+    """rows sorted by block, and the number in the first of two blocks, or 0 where there is one."""
+    rows = rows.sort_values(["block", "vec_id"])
+    return rows, int((rows["block"] == rows["i"]).sum()) if rows["i"].iloc[0] < rows["j"].iloc[0] else 0
+
 
-    return vectors.mapInArrow(batches, "vec_id long, unit array<double>, keys array<long>")
+def _open(rows: pd.DataFrame) -> pd.DataFrame:
+    """The vectors of a pair of blocks that may link to some other one in it."""
+    rows, split = _sides(rows)
+    packed = [np.stack([np.frombuffer(x, kind) for x in rows[c]]) for c, kind in (("code", np.uint8), ("coarse", np.int8))]
+    held = packed[0], rows["factor"].to_numpy(), packed[1], rows["scale"].to_numpy(), rows["slack"].to_numpy()
+    near = undecided(tuple(x[: split or None] for x in held), tuple(x[split:] for x in held))
+    if not split:
+        np.fill_diagonal(near, False)
+    asked = near.any(axis=1) | near.any(axis=0) if not split else np.append(near.any(axis=1), near.any(axis=0))
+    return rows[asked][[*PAIR, "block", "vec_id"]]
 
 
 def _compare(rows: pd.DataFrame) -> pd.DataFrame:
     """Links of each vector in a pair of blocks, and the smallest vector it reaches there."""
-    rows = rows.sort_values("block", kind="stable")
-    ids, keys, unit = rows["vec_id"].to_numpy(), np.stack(rows["keys"].to_list()), np.stack(rows["unit"].to_list())
-    table, split = int(rows["table"].iloc[0]), int((rows["block"] == rows["block"].iloc[0]).sum())
-    if split < len(rows):
-        i, j = close_pairs(unit[:split], unit[split:])
-        j = j + split
-    else:
-        i, j = close_pairs(unit, unit)
-        i, j = i[i < j], j[i < j]
+    rows, split = _sides(rows)
+    ids, weight, keys, unit = rows["vec_id"].to_numpy(), rows["weight"].to_numpy(), np.stack(rows["keys"].to_list()), np.stack(rows["unit"].to_list())
+    i, j = np.nonzero(unit[: split or None] @ unit[split:].T >= COSINE)
+    j = j + split
+    i, j = i[i < j], j[i < j]
+    table = int(rows["table"].iloc[0])
     new = ~(keys[i, :table] == keys[j, :table]).any(axis=1)  # else an earlier table has the pair
     i, j = i[new], j[new]
-    links = np.bincount(i, minlength=len(ids)) + np.bincount(j, minlength=len(ids))
+    links = np.bincount(i, weight[j], len(ids)) + np.bincount(j, weight[i], len(ids))
     label = ids.copy()
     while True:
         before = label.copy()
@@ -114,28 +150,40 @@ def _compare(rows: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(label, j, before[i])
         if (label == before).all():
             break
-    return pd.DataFrame({"vec_id": ids, "n_links": links, "other": label})[links > 0]
+    return pd.DataFrame({"vec_id": ids, "n_links": links.astype(np.int64), "other": label})[links > 0]
 
 
-def near_duplicate_vectors(vectors: DataFrame) -> DataFrame:
+def near_duplicate_vectors(vectors: DataFrame, block: int = BLOCK) -> DataFrame:
     """vec_id, n_links, component_id and kept (vec_id = component_id) of each row.
 
-    vectors: vec_id (long) and embedding, an array of numbers.  Two vectors link when
-    their cosine is 0.95 or more.  Null, empty and zero vectors, and those with a null or
-    non-finite component, link with nothing, as do vectors of different lengths.  Rows of
-    one vec_id are one vector; each gets its result.
+    vectors: vec_id (long) and embedding, an array of numbers; other columns are left out.
+    Two vectors link when their cosine is 0.95 or more.  Null, empty and zero vectors, and
+    those with a null or non-finite component, link with nothing, as do vectors of
+    different lengths.  Rows of one vec_id are one vector, the largest of them, and each
+    gets its result; rows without vec_id link with nothing.  block: vectors that one task
+    compares with each other.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    bits, tables = key_plan(vectors.count())
-    keyed = stored(_keyed(vectors, bits, tables).dropDuplicates(["vec_id"]), "codes")
+    one = vectors.filter("vec_id IS NOT NULL").groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
+    one = stored(one.withColumns({"same_a": F.xxhash64("embedding"), "same_b": F.xxhash64(F.lit(1), "embedding")}), "vectors")
+    same = ["same_a", "same_b"]
+    merged = one.groupBy(same).agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("weight"), F.first("embedding").alias("embedding"))
+    keyed = stored(_keyed(merged, *key_plan(one.count())), "codes")
     places = keyed.select("vec_id", F.posexplode("keys").alias("table", "key"))
-    dealt = block_pairs(places, ["table", "key"], "vec_id", BLOCK).join(keyed, "vec_id").repartition("table", "key", "pair")
-    links = stored(dealt.groupBy("table", "key", "pair").applyInPandas(_compare, "vec_id long, n_links long, other long"), "pairs")
-    counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("n_links"))
-    found = connected_components(links.select("vec_id", "other")).toDF("vec_id", "component_id")
-    joined = vectors.select("vec_id").join(counts, "vec_id", "left").join(found, "vec_id", "left")
+    dealt = block_pairs(places, ["table", "key"], "vec_id", block).select("vec_id", "table", "key", "block", "pair.i", "pair.j")
+    codes = dealt.join(keyed.select("vec_id", "code", "factor", "coarse", "scale", "slack"), "vec_id").repartition(*PAIR)
+    asked = stored(codes.groupBy(*PAIR).applyInPandas(_open, "table int, key long, i int, j int, block int, vec_id long"), "undecided")
+    full = asked.join(keyed.select("vec_id", "weight", "keys", "unit"), "vec_id").repartition(*PAIR)
+    links = stored(full.groupBy(*PAIR).applyInPandas(_compare, "vec_id long, n_links long, other long"), "pairs")
+    counts = links.groupBy("vec_id").agg(F.sum("n_links").alias("others"))
+    found = connected_components(links.select("vec_id", "other")).toDF("vec_id", "component")
+    groups = keyed.select("vec_id", "weight", *same).join(counts, "vec_id", "left").join(found, "vec_id", "left")
+    n_links = F.col("weight") - 1 + F.coalesce("others", F.lit(0))
+    groups = groups.select(*same, n_links.alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+    results = one.select("vec_id", *same).join(groups, same).drop(*same)
     component = F.coalesce("component_id", "vec_id")
-    return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept"))
+    joined = vectors.select("vec_id").join(results, "vec_id", "left")
+    return joined.select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), F.coalesce(component == F.col("vec_id"), F.lit(True)).alias("kept"))
 
 
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

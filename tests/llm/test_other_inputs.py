@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import time
 
@@ -112,20 +113,49 @@ def test_every_given_conversation_is_whole(spark):
     assert joined(chat.rotate_perspectives(turns)) == rendered([tuple(r) for r in turns.select("conv_id", "turn", "role", "text").collect()])
 
 
+def vector_groups(vectors):
+    """Brute force: links of each vector and the smallest one it reaches."""
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    linked = unit @ unit.T >= 0.95
+    label = np.arange(len(vectors))
+    while True:
+        lower = np.where(linked, label, len(label)).min(axis=1)
+        if (lower == label).all():
+            return linked.sum(axis=1) - 1, label
+        label = lower
+
+
 def test_near_duplicate_vectors(spark):
     draw = np.random.default_rng(5)
     base = draw.standard_normal((60, 32))
-    vectors = np.concatenate([base, base[:30] + 0.15 * draw.standard_normal((30, 32)), np.repeat(base[:1], 700, axis=0) * 3])
-    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
-    linked = unit @ unit.T >= 0.95
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(900, None), (901, []), (902, [0.0] * 32), (903, [float("nan")] * 32), (904, [None] * 32), (905, [1.0, 2.0])]
-    got = {r["vec_id"]: r for r in embedding_dedup.near_duplicate_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")).collect()}
-    found = np.array([got[i]["n_links"] for i in range(len(vectors))])
-    wanted = linked.sum(axis=1) - 1
-    assert (found <= wanted).all() and found.sum() >= 0.99 * wanted.sum()
-    assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i for i, _ in odd)
-    assert got[700]["component_id"] == 0 and not got[700]["kept"]
+    chain = base[:30] + 0.15 * draw.standard_normal((30, 32))
+    vectors = np.concatenate([base, chain, np.repeat(base[:1], 700, axis=0) * 3, base[1] + 0.05 * draw.standard_normal((400, 32))])
+    n_links, component = vector_groups(vectors)
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(vectors)]
+    odd = [(1900 + i, v, 0) for i, v in enumerate([None, [], [0.0] * 32, [float("nan")] * 32, [None] * 32, [1.0, 2.0], [0.0] * 32])]
+    table = spark.createDataFrame(rows + odd + rows[:9] + [(None, rows[0][1], 0)], "vec_id long, embedding array<double>, weight int")
+    for block in (512, 100):
+        found = embedding_dedup.near_duplicate_vectors(table, block)
+        got = {r["vec_id"]: r for r in found.collect()}
+        assert found.count() == len(rows) + len(odd) + 10
+        links = np.array([got[i]["n_links"] for i in range(len(vectors))])
+        assert (links <= n_links).all() and links.sum() >= 0.99 * n_links.sum()
+        assert np.mean([got[i]["component_id"] == c for i, c in enumerate(component)]) > 0.99
+        assert all(got[i]["kept"] == (got[i]["component_id"] == i) for i in range(len(vectors)))
+        assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i, *_ in odd)
+    assert embedding_dedup.near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_codes_lose_no_near_vector():
+    draw = np.random.default_rng(6)
+    for dims in (3, 17, 64):
+        base = draw.standard_normal((300, dims))
+        near = base + draw.uniform(0, 0.6, (300, 1)) * draw.standard_normal((300, dims)) / math.sqrt(dims) * np.linalg.norm(base, axis=1)[:, None]
+        one, two = (x / np.linalg.norm(x, axis=1)[:, None] for x in (base, near))
+        asked = embedding_dedup.undecided(embedding_dedup.encoded(one), embedding_dedup.encoded(two))
+        linked = one @ two.T >= 0.95
+        assert asked[linked].all()
+        assert dims < 64 or asked.mean() < 0.02
 
 
 def test_pipeline_stages_hand_documents_on(spark):
