@@ -38,11 +38,10 @@ def trigram_counts(column: pa.Array) -> np.ndarray:
     at = np.arange(len(data)) + row  # where each text's trigrams begin, the first with the blank before it
     held = np.full(len(data) + len(column) + 2, 32, np.uint32)
     held[at + 1] = letters
-    at = at[(held[at] != 32) | (held[at + 1] != 32)]
-    code = held[at] | held[at + 1] << 8 | held[at + 2] << 16
+    code = held[:-2] | held[1:-1] << 8 | held[2:] << 16
+    keep = (code & 0xFFFF)[at] != 0x2020
     code = (code * np.uint32(0x9E3779B1)) >> np.uint32(20)
-    row = np.searchsorted(bounds[1:] + np.arange(len(column)), at, side="right")
-    counts = np.bincount(row * FEATURES + code, minlength=len(column) * FEATURES)
+    counts = np.bincount((row * FEATURES)[keep] + code[at[keep]], minlength=len(column) * FEATURES)
     return counts.reshape(len(column), FEATURES)
 
 

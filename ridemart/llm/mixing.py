@@ -50,7 +50,7 @@ def source_targets(sized: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     return sources.withColumn("target", target).select("source", "source_size", "n_docs", "target")
 
 
-def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most_epochs: float = MOST_EPOCHS, seed: int = 0) -> DataFrame:
+def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE, most_epochs: float = MOST_EPOCHS, seed: int = 0, range_rows: int = RANGE_ROWS) -> DataFrame:
     """docs with source_size, target and taken: the words that the mix takes of each document.
 
     docs: needs doc_id, source and size (long, its number of words), and is read several
@@ -59,7 +59,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     and once more up to the point of its random order where the target is met; the
     document there is taken in part, so that sources meet their targets to the word.
     Equal rows at that point share what is left.  The order depends on doc_id and seed
-    only, so reruns agree.  Null is a source like others.
+    only, so reruns agree.  Null is a source like others.  range_rows, the documents whose
+    sizes are summed together, changes the work but not the result.
     """
     docs = docs.drop("source_size", "target", "taken")
     order = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
@@ -70,7 +71,7 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SH
     budgets = (
         sources.withColumn("_epochs", epochs)
         .withColumn("_budget", budget)
-        .withColumn("_ranges", F.ceil(F.col("n_docs") / RANGE_ROWS))
+        .withColumn("_ranges", F.ceil(F.col("n_docs") / range_rows))
         .withColumnRenamed("source", "_source")
         .drop("n_docs")
     )

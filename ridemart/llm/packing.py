@@ -144,17 +144,18 @@ def _pack_round(pieces: DataFrame, partitions: int, number: int, capacity: int,
     return dealt.mapInArrow(batches, f"{schema}, sequence_id long, offset long, open boolean")
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = CAPACITY, pieces_per_partition: int = PIECES_PER_PARTITION) -> DataFrame:
     """pieces with sequence_id and offset: gapless sequences of at most capacity tokens.
 
     pieces: needs length (1 to capacity), doc_id, piece and ids_crc32.  Every row gets a
-    place of its own, repeated rows too.  An empty table gives an empty result.
+    place of its own, repeated rows too.  An empty table gives an empty result.  A task
+    packs about pieces_per_partition pieces at a time.
     """
     waiting = stored(pieces, "pieces")
     columns, done, number = pieces.columns, [], 0
     left = waiting.count()
     while True:
-        partitions = max(1, -(-left // PIECES_PER_PARTITION))
+        partitions = max(1, -(-left // pieces_per_partition))
         packed = stored(_pack_round(waiting, partitions, number, capacity, partitions == 1), f"packed-{number}")
         done.append(packed.filter(~F.col("open")))
         waiting = packed.filter("open").select(columns)

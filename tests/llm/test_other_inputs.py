@@ -11,6 +11,7 @@ import numpy as np
 import corpus_pipeline
 from ridemart.llm import chat, embedding_dedup, html_text
 from ridemart.llm.html_text import main_text
+from ridemart.llm.stored import stored
 
 
 def test_main_text():
@@ -164,3 +165,23 @@ def test_pipeline_stages_hand_documents_on(spark):
     empty = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet")).limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, "").count() == 0
+
+
+def test_what_each_stage_keeps(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet"))
+    prose = docs.filter("lang = 'en' AND n_chars BETWEEN 2500 AND 9000").filter(docs["text"].rlike(r"\A[A-Za-z.,\s]+\z"))
+    story, other = (r["text"].split() for r in prose.orderBy("doc_id").head(2))
+    # Made-up documents: junk, a near copy, and one that quotes a long passage of the first.
+    made = {-9: story, -8: ["#$%", "&*|"] * 300, -7: [*story[:40], "Edited", *story[41:]], -6: [*other[:300], *story[100:180], *other[300:]]}
+    rows = [(i, " ".join(words), "en", "src0", 0) for i, words in made.items()]
+    held, seen = docs.union(spark.createDataFrame(rows, docs.schema)), []
+    for name, stage in corpus_pipeline.STAGES[:4]:
+        held = stored(stage(spark, held, ""), "stage")
+        assert held.columns == docs.columns
+        seen.append({r["doc_id"]: r["text"] for r in held.filter("doc_id < 0").collect()})
+    assert set(seen[0]) == {-9, -7, -6}
+    assert set(seen[1]) == {-9, -6} and seen[1][-6] == " ".join(made[-6])
+    assert seen[2][-9] == " ".join(story) and seen[2][-6].split() == [*other[:300], *other[300:]]
+    packed = corpus_pipeline.STAGES[4][1](spark, held, "")
+    assert packed.filter("start = 0").count() == held.count()
+    assert packed.groupBy("sequence_id").agg({"length": "sum"}).agg({"sum(length)": "max"}).first()[0] <= 4096

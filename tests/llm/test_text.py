@@ -147,9 +147,38 @@ def test_packing_is_a_round_trip(documents, plain, empty):
     by_sequence = rows.groupby("sequence_id")["length"]
     assert (rows["offset"] == by_sequence.cumsum() - rows["length"]).all() and by_sequence.sum().max() <= 256
     assert by_sequence.ngroups <= packing.least_sequences(rows["length"].to_numpy(), 256) + 1
+    # Many partitions that exchange their open sequences still place every piece once.
+    pieces = packing.tokenized_pieces(documents, tokenizer(packing.TOKENIZER), 256)
+    spread = packing.pack(pieces, 256, 40).toPandas().sort_values(["sequence_id", "offset"])
+    used = spread.groupby("sequence_id")["length"]
+    assert (spread["offset"] == used.cumsum() - spread["length"]).all() and used.sum().max() <= 256
+    assert sorted(zip(spread["doc_id"], spread["piece"])) == sorted(zip(rows["doc_id"], rows["piece"]))
+    assert used.ngroups <= 1.03 * packing.least_sequences(rows["length"].to_numpy(), 256) + 1
     assert packing.pack(packing.tokenized_pieces(empty, tokenizer(packing.TOKENIZER))).count() == 0
 
 
+def plain_targets(sizes):
+    """Share 150 % of all words by weights 5, 2, 1, ..., with at most twice its size for a source."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    left, open_, out = 1.5 * sum(sizes.values()), set(order), {}
+    while open_:
+        level = left / sum(weight[s] for s in open_)
+        full = {s for s in open_ if weight[s] * level > 2 * sizes[s]}
+        for s in full or open_:
+            out[s] = 2 * sizes[s] if full else weight[s] * level
+        left -= sum(2 * sizes[s] for s in full)
+        open_ = open_ - full if full else set()
+    return out
+
+
+@pytest.mark.parametrize("sizes", [(10, 10, 10), (1, 500, 3, 0), (100, 1, 1, 900, 2, 40, 7), (0, 0)])
+def test_targets_equal_a_plain_loop(spark, sizes):
+    rows = [(None if i == 1 else f"s{i}", n) for i, n in enumerate(sizes)]
+    got = {r["source"]: r["target"] for r in mixing.source_targets(spark.createDataFrame(rows, "source string, size long")).collect()}
+    assert got == pytest.approx(plain_targets(dict(rows)))
+
+
 def test_mix_meets_targets(documents, plain, empty):
     sized = documents.withColumn("size", mixing.word_count("text"))
     rows = mixing.mix(sized).toPandas()
@@ -158,8 +187,11 @@ def test_mix_meets_targets(documents, plain, empty):
     by_source = rows.groupby("source", dropna=False).agg(taken=("taken", "sum"), target=("target", "first"), size=("size", "sum"))
     assert ((by_source["taken"] - by_source["target"]).abs() <= 1).all()
     assert abs(by_source["target"].sum() - 1.5 * by_source["size"].sum()) < 1e-3
-    again = mixing.mix(sized.repartition(3)).toPandas()
-    assert again.set_index("doc_id")["taken"].to_dict() == rows.set_index("doc_id")["taken"].to_dict()
+    sizes = {None if s != s else s: n for s, n in zip(by_source.index, by_source["size"])}
+    targets = {None if s != s else s: t for s, t in zip(by_source.index, by_source["target"])}
+    assert targets == pytest.approx(plain_targets(sizes))
+    for again in (mixing.mix(sized.repartition(3)), mixing.mix(sized, range_rows=2)):
+        assert again.toPandas().set_index("doc_id")["taken"].to_dict() == rows.set_index("doc_id")["taken"].to_dict()
     assert mixing.mix(empty.withColumn("size", mixing.word_count("text"))).count() == 0
 
 
