@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridemart.llm.stored import stored
-from ridemart.llm.word_cache import WordCache, gather, latest
-from ridemart.llm.words import Words, small_chunks, sums_by_row
+from ridemart.llm.token_files import TokenEncoder
+from ridemart.llm.word_cache import latest
+from ridemart.llm.words import small_chunks
 
 TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
@@ -33,35 +34,11 @@ WELL_FILLED = 0.98
 PIECES = "piece int, start long, length long, ids_crc32 long"
 
 
-class WordEncoder:
-    """Token ids by a tokenizer that never joins text across white space, each distinct word encoded once."""
-
-    def __init__(self, tokenizer_file: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks are the parallel units
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.cache = WordCache()
-
-    def encode(self, text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts one after another, and each text's bounds in them."""
-        words = Words(text)
-        raw = words.data.tobytes()
-
-        def ids_of(at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            names = [raw[a:b].decode() for a, b in zip(words.start[at].tolist(), words.end[at].tolist())]
-            ids = [x.ids for x in self.tokenizer.encode_batch_fast(names, add_special_tokens=False)]
-            return np.fromiter(map(len, ids), np.int64, len(ids)), np.fromiter((i for x in ids for i in x), np.int32)
-
-        first, size, values = self.cache.lookup(words.hash, ids_of)
-        return gather(first, size, values), np.append(0, np.cumsum(sums_by_row(size, words.first)))
-
-
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, separator: int = SEPARATOR) -> DataFrame:
     """doc_id and PIECES: each text's ids and a separator, cut only where longer than capacity."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = latest(WordEncoder, tokenizer_file)
+        encoder = latest(TokenEncoder, tokenizer_file)
         for part in small_chunks(rows, "text"):
             ids, bounds = encoder.encode(part.column("text"))
             total = np.diff(bounds) + 1

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ridemart.llm.stored import stored
-from ridemart.llm.word_cache import WordCache, gather
+from ridemart.llm.word_cache import WordCache, gather, latest
 from ridemart.llm.words import BYTE_BASE, Words, mix, range_hash, small_chunks, sums_by_row
 from ridemart.sources.lake import new_run_root
 
@@ -113,11 +112,6 @@ class TokenEncoder:
         return gather(first, size, values), np.append(0, np.cumsum(sums_by_row(size, parts.first)))
 
 
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> TokenEncoder:
-    return TokenEncoder(tokenizer_file)
-
-
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end: int = END) -> None:
     """Write the ids of every text, and end after each, as ORC files in the new folder path.
 
@@ -131,7 +125,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end: int
     """
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, file, written = _encoder(tokenizer_file), TaskContext.get().partitionId(), 0
+        encoder, file, written = latest(TokenEncoder, tokenizer_file), TaskContext.get().partitionId(), 0
         for part in small_chunks(rows, "text"):
             ids, bounds = encoder.encode(part.column("text"))
             ids = np.insert(ids, bounds[1:], end)
