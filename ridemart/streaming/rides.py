@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, LongType, StructType
 
 from ridemart.functions import parse_us_date
 from ridemart.operators.headers import normalize_headers
@@ -13,6 +13,8 @@ from ridemart.plans.common import weather_band, weather_day
 from ridemart.sources.tables import RIDE_FEED_COLUMNS
 
 ARRIVAL_COLUMN = "received_at"
+# Stored with each record that the de-duplication emits.
+ARRIVAL_DAY = "arrival_day"
 
 
 def ride_stream(
@@ -198,6 +200,22 @@ def _new_arrivals(batch: DataFrame, earlier: DataFrame | None, memory: Column) -
     return records.select(*RIDE_FEED_COLUMNS, F.explode(fresh).alias(ARRIVAL_COLUMN))
 
 
+def _emitted_near(batch: DataFrame, target: str, memory: Column) -> DataFrame:
+    """The records in ``target`` that were emitted within ``memory`` of the arrival times in ``batch``.
+
+    Files whose days all lie outside are skipped by their statistics, which
+    Spark does not use for times without a zone.  The days reach two further
+    on each side, as the session's time zone may have changed since.  Files
+    stored without the day are read.
+    """
+    stored = StructType([*batch.schema]).add(ARRIVAL_DAY, DateType()).add("batch_id", LongType())
+    first, last = batch.agg(F.min(ARRIVAL_COLUMN), F.max(ARRIVAL_COLUMN)).first()
+    start, end = F.lit(first) - memory, F.lit(last) + memory
+    day = F.col(ARRIVAL_DAY)
+    days = day.isNull() | day.between(F.date_sub(start, 2), F.date_add(end, 2))
+    return batch.sparkSession.read.schema(stored).parquet(target).filter(days & F.col(ARRIVAL_COLUMN).between(start, end))
+
+
 def dedup_rides_stream(
     spark: SparkSession,
     source: str,
@@ -222,18 +240,16 @@ def dedup_rides_stream(
     memory = F.make_dt_interval(hours=F.lit(24 * int(memory_days)))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         batch = batch.select(*RIDE_FEED_COLUMNS, ARRIVAL_COLUMN)
         earlier = None
-        if any(b < batch_id for b in _complete_batches(session, target)):
-            first, last = batch.agg(F.min(ARRIVAL_COLUMN), F.max(ARRIVAL_COLUMN)).first()
-            near = F.col(ARRIVAL_COLUMN).between(F.lit(first) - memory, F.lit(last) + memory)
-            earlier = session.read.parquet(target).filter((F.col("batch_id") < batch_id) & near)
-        _new_arrivals(batch, earlier, memory).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        if any(b < batch_id for b in _complete_batches(batch.sparkSession, target)):
+            earlier = _emitted_near(batch, target, memory).filter(F.col("batch_id") < batch_id)
+        fresh = _new_arrivals(batch, earlier, memory).withColumn(ARRIVAL_DAY, F.to_date(ARRIVAL_COLUMN))
+        fresh.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
     return _start(rides.writeStream.foreachBatch(write), checkpoint, trigger)
 
 
 def deduplicated_rides(spark: SparkSession, target: str) -> DataFrame:
     """All records that :func:`dedup_rides_stream` has emitted."""
-    return spark.read.parquet(target).drop("batch_id")
+    return spark.read.parquet(target).drop("batch_id", ARRIVAL_DAY)

@@ -7,6 +7,7 @@ import os
 
 from ridemart import streaming
 from ridemart.plans.common import count_pairs, weather_band
+from ridemart.streaming import rides
 from tests.oracle import normalized
 
 SCHEMA = (
@@ -173,3 +174,40 @@ def test_dedup_keeps_late_records_and_tells_microseconds_apart(spark, scratch):
     streaming.dedup_rides_stream(spark, source, target, cp)
     got = sorted((r["dispatch_no"], r["received_at"]) for r in streaming.deduplicated_rides(spark, target).collect())
     assert got == [("a", t), ("b", t), ("b", t + month + tick), ("late", t - dt.timedelta(days=9))]
+
+
+def _scanned_rows(df):
+    """Rows that the scan below ``df`` hands on when it runs."""
+    df.collect()
+    node = df._jdf.queryExecution().executedPlan()
+    while not node.children().isEmpty():
+        node = node.children().head()
+    return node.metrics().apply("numOutputRows").value()
+
+
+def test_dedup_reads_only_emitted_files_near_the_new_arrivals(spark, scratch, monkeypatch):
+    source, target, cp = (os.path.join(scratch, x) for x in ("in", "out", "cp"))
+    looked_up = []
+    new_arrivals = rides._new_arrivals
+    monkeypatch.setattr(rides, "_new_arrivals", lambda b, earlier, m: looked_up.append(earlier) or new_arrivals(b, earlier, m))
+    t = dt.datetime(2018, 3, 1, 12)
+    year, day = dt.timedelta(days=365), dt.timedelta(days=1)
+    for delivery in ([("a", t), ("b", t), ("c", t)], [("a", t + year), ("b", t + year)], [("a", t + year + day)]):
+        _arrivals(spark, source, delivery)
+        streaming.dedup_rides_stream(spark, source, target, cp)
+    assert looked_up[0] is None
+    assert [_scanned_rows(earlier) for earlier in looked_up[1:]] == [0, 2]
+    assert streaming.deduplicated_rides(spark, target).count() == 5
+
+
+def test_dedup_remembers_records_stored_without_their_day(spark, scratch):
+    source, target, cp = (os.path.join(scratch, x) for x in ("in", "out", "cp"))
+    t = dt.datetime(2018, 3, 1, 12)
+    _arrivals(spark, source, [("a", t), (None, t)])
+    streaming.dedup_rides_stream(spark, source, target, cp)
+    emitted = streaming.deduplicated_rides(spark, target).collect()
+    spark.createDataFrame(emitted, SCHEMA).write.mode("overwrite").parquet(f"{target}/batch_id=0")
+    _arrivals(spark, source, [("a", t + dt.timedelta(days=9)), (None, t + dt.timedelta(days=9)), ("b", t)])
+    streaming.dedup_rides_stream(spark, source, target, cp)
+    got = {(r["dispatch_no"], r["received_at"]) for r in streaming.deduplicated_rides(spark, target).collect()}
+    assert got == {("a", t), (None, t), ("b", t)}
