@@ -183,14 +183,14 @@ def humidity_mart_stream(
 
 def _new_arrivals(batch: DataFrame, earlier: DataFrame | None, memory: Column) -> DataFrame:
     """The first copy of each record in ``batch`` that no emitted copy is close to in time."""
-    records = batch.groupBy(*RIDE_FEED_COLUMNS).agg(F.sort_array(F.collect_set(ARRIVAL_COLUMN)).alias("_times"))
-    none = F.array().cast(records.schema["_times"].dataType)
-    if earlier is None:
-        records = records.withColumn("_emitted", none)
-    else:
-        known = earlier.groupBy(*[F.col(c).alias(f"_{c}") for c in RIDE_FEED_COLUMNS]).agg(F.collect_set(ARRIVAL_COLUMN).alias("_before"))
-        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in RIDE_FEED_COLUMNS]
-        records = records.join(known, same, "left").withColumn("_emitted", F.coalesce("_before", none))
+    copies = batch.withColumn("_is_new", F.lit(True))
+    if earlier is not None:
+        copies = copies.union(earlier.select(*batch.columns, F.lit(False)))
+    is_new, arrival = F.col("_is_new"), F.col(ARRIVAL_COLUMN)
+    records = copies.groupBy(*RIDE_FEED_COLUMNS).agg(
+        F.sort_array(F.collect_set(F.when(is_new, arrival))).alias("_times"),
+        F.collect_set(F.when(~is_new, arrival)).alias("_emitted"),
+    )
 
     def add(emitted: Column, time: Column) -> Column:
         close = F.exists(emitted, lambda e: (time <= e + memory) & (e <= time + memory))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from ridemart import streaming
 from ridemart.plans.common import count_pairs, weather_band
 from ridemart.streaming import rides
@@ -211,3 +213,14 @@ def test_dedup_remembers_records_stored_without_their_day(spark, scratch):
     streaming.dedup_rides_stream(spark, source, target, cp)
     got = {(r["dispatch_no"], r["received_at"]) for r in streaming.deduplicated_rides(spark, target).collect()}
     assert got == {("a", t), (None, t), ("b", t)}
+
+
+def test_dedup_moves_new_and_emitted_records_once(spark):
+    batch = spark.createDataFrame(
+        [_ride(None, 0), _ride("a", 0), _ride("a", 0), _ride("a", 24 * 40), _ride("b", 24 * 61), _ride("b", 24 * 10)], SCHEMA
+    )
+    earlier = spark.createDataFrame([_ride(None, 24 * 9), _ride("b", 24 * 20), _ride("c", 0)], SCHEMA)
+    fresh = rides._new_arrivals(batch, earlier, F.make_dt_interval(hours=F.lit(24 * 30)))
+    plan = fresh._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Join" not in plan
+    assert normalized(tuple(r) for r in fresh.collect()) == normalized([_ride("a", 0), _ride("a", 24 * 40), _ride("b", 24 * 61)])
