@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from ridemart.plans import bases, daily, mart, quality
+from ridemart.sources.tables import RIDE_FEED_COLUMNS
 
 
 def _plan(df) -> str:
@@ -83,3 +86,10 @@ def test_no_pairwise_joins(spark, sf001):
     ]:
         text = _plan(query(spark, sf001))
         assert "NestedLoopJoin" not in text and "CartesianProduct" not in text, query.__name__
+
+
+def test_column_profile_reads_each_column_once_and_addresses_apart(spark, sf001):
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", _plan(quality.feed_column_profile(spark, sf001)))
+    columns = [re.findall(r"(\w+)#", scan) for scan in scans]
+    assert sorted(c for scan in columns for c in scan) == sorted(RIDE_FEED_COLUMNS)
+    assert ["pickup_address"] in columns and ["dropoff_address"] in columns

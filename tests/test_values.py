@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ridemart import functions as rf
 from ridemart.plans import quality, values
+from ridemart.sources.tables import RIDE_FEED_COLUMNS
 from tests.oracle import assert_same_rows
 
 D = dt.date(2021, 3, 9)
@@ -102,3 +103,20 @@ def test_dedup_and_quarantine_are_stored(spark, sf001, scratch):
     clean = spark.read.parquet(f"{scratch}/q/clean")
     total = spark.read.parquet(f"{sf001}/trip_pickups.parquet").count()
     assert clean.count() + quarantined.count() == total
+
+
+def test_column_profile_counts_nulls_blanks_and_repeated_rows(spark, scratch):
+    # Made-up rides: one delivered twice, one without any value, one with blank and unreadable values.
+    ride = ("1/1/2018", "9:00:00 AM", "1 Main St, NH", None, "K1", "000000001")
+    rows = [ride, ride, (None,) * 6, (" ", "", "x", "1 Main St, NH", "  ", "12")]
+    schema = ", ".join(f"{c} string" for c in RIDE_FEED_COLUMNS)
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/trip_pickups.parquet")
+    got = {tuple(r) for r in quality.feed_column_profile(spark, scratch).collect()}
+    assert got == {
+        ("pickup_date", 4, 1, 1, 2, 0),
+        ("pickup_time", 4, 1, 1, 2, 0),
+        ("pickup_address", 4, 1, 0, 2, 1),
+        ("dropoff_address", 4, 3, 0, 1, 0),
+        ("base", 4, 1, 1, 2, 0),
+        ("dispatch_no", 4, 1, 0, 2, 1),
+    }
